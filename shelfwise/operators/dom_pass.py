@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from shelfwise.functions import dom
+from shelfwise.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -365,17 +366,20 @@ def dom_pass(
     ``features`` holds built-in feature names or :class:`Feature` objects.
     """
     feats = [FEATURES[f] if isinstance(f, str) else f for f in features]
+    ship_package(pages.sparkSession)
     src = pages.select(*keep, url_col, html_col)
     keep_fields = [src.schema[k] for k in keep]
     out_schema = StructType(
         keep_fields + [StructField(f.name, _parse_datatype_string(f.ddl), True) for f in feats]
     )
 
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    arrow_types = [to_arrow_type(field.dataType) for field in out_schema.fields[len(keep):]]
+
     def run(batches):
         import pyarrow as pa
-        from pyspark.sql.pandas.types import to_arrow_type
 
-        arrow_types = [to_arrow_type(_parse_datatype_string(f.ddl)) for f in feats]
         for batch in batches:
             urls = batch.column(url_col).to_pylist()
             htmls = batch.column(html_col).to_pylist()
@@ -396,15 +400,18 @@ def dom_pass(
 
 def json_profile_pass(docs: DataFrame, keep: Sequence[str], body_col: str = "body") -> DataFrame:
     """Parse JSON bodies in Python and return validity plus key paths per body."""
+    ship_package(docs.sparkSession)
     src = docs.select(*keep, body_col)
     ddl = "struct<valid:boolean,paths:array<struct<path:string,max_array:bigint>>>"
     out_schema = StructType([src.schema[k] for k in keep] + [StructField("profile", _parse_datatype_string(ddl))])
 
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    t = to_arrow_type(out_schema.fields[-1].dataType)
+
     def run(batches):
         import pyarrow as pa
-        from pyspark.sql.pandas.types import to_arrow_type
 
-        t = to_arrow_type(_parse_datatype_string(ddl))
         for batch in batches:
             vals = [_profile_doc(b) if b is not None else None for b in batch.column(body_col).to_pylist()]
             arrays = [batch.column(k) for k in keep] + [pa.array(vals, type=t)]

@@ -62,3 +62,34 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors for Python stages.
+
+    Clusters normally ship it with ``--py-files``; when the executors cannot
+    import it yet, a zip of the installed package is added to the session once.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or spark.conf.get("spark.shelfwise.shipped", "false") == "true":
+        return
+    import shelfwise
+
+    pkg_dir = os.path.dirname(os.path.abspath(shelfwise.__file__))
+    out_dir = tempfile.mkdtemp(prefix="shelfwise-pyfiles-")
+    archive = os.path.join(out_dir, "shelfwise.zip")
+    import zipfile
+
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.join("shelfwise", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
