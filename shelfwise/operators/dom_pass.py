@@ -244,8 +244,9 @@ def _comment_objects(root, url):
         found: list = []
         _walk_objects(doc, ("url", "description", "name"), found)
         for o in found:
+            link = _json_text(o["url"])
             out.append({"name": _json_text(o["name"]), "description": _json_text(o["description"]),
-                        "url": _json_text(o["url"])})
+                        "url": link, "abs": resolve(url, link)})
     return out
 
 
@@ -324,7 +325,8 @@ FEATURES: dict[str, Feature] = {
         Feature("title", "string", _first_text("title")),
         Feature("meta", "array<struct<key:string,content:string>>", _meta),
         Feature("classes", "array<string>", _classes),
-        Feature("comment_objects", "array<struct<name:string,description:string,url:string>>", _comment_objects),
+        Feature("comment_objects", "array<struct<name:string,description:string,url:string,abs:string>>",
+                _comment_objects),
         Feature("search_target", "string", _search_target),
         Feature("has_wp_image", "boolean", _has_wp_image),
         Feature("item_ids", "string", _item_ids),
@@ -337,6 +339,19 @@ FEATURES: dict[str, Feature] = {
 }
 
 
+def probe_feature(name: str, steps: tuple, what: str = "text") -> Feature:
+    """Whether a rule matches, and its first match's whitespace-collapsed text or attribute."""
+
+    def fn(root, url):
+        found = dom.select(root, steps)
+        if not found:
+            return {"found": False, "sample": None}
+        v = dom.take(found[0], what)
+        return {"found": True, "sample": " ".join(v.split()) if isinstance(v, str) else v}
+
+    return Feature(name, "struct<found:boolean,sample:string>", fn)
+
+
 def rule_feature(name: str, steps: tuple, what: str = "text", mode: str = "first") -> Feature:
     """A feature from a structural rule (a tuple of :class:`dom.Step`).
 
@@ -367,7 +382,8 @@ def dom_pass(
     """
     feats = [FEATURES[f] if isinstance(f, str) else f for f in features]
     ship_package(pages.sparkSession)
-    src = pages.select(*keep, url_col, html_col)
+    keep = list(keep)
+    src = pages.select(*keep, *[c for c in (url_col, html_col) if c not in keep])
     keep_fields = [src.schema[k] for k in keep]
     out_schema = StructType(
         keep_fields + [StructField(f.name, _parse_datatype_string(f.ddl), True) for f in feats]
