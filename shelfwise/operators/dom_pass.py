@@ -98,8 +98,9 @@ def _card_fields(card, url):
         img = card.find(lambda e: e.tag == "img")
         if img is not None:
             image = img.attrs.get("src") or img.attrs.get("data-src") or None
+    h3 = card.find(lambda e: e.tag == "h3")
     return {"title": title, "href": href, "abs": resolve(url, href), "image": image,
-            "cls": card.attrs.get("class")}
+            "cls": card.attrs.get("class"), "tag": card.tag, "h3": h3.text() if h3 is not None else None}
 
 
 def _cards(root, url):
@@ -309,7 +310,8 @@ FEATURES: dict[str, Feature] = {
     f.name: f
     for f in [
         Feature("links", "array<struct<href:string,abs:string,cls:string,rel:string>>", _links),
-        Feature("cards", "array<struct<title:string,href:string,abs:string,image:string,cls:string>>", _cards),
+        Feature("cards", "array<struct<title:string,href:string,abs:string,image:string,cls:string,tag:string,h3:string>>",
+                _cards),
         Feature("link_cards", "array<struct<href:string,abs:string,title:string>>", _product_link_cards),
         Feature(
             "spec_rows",
