@@ -17,7 +17,7 @@ from shelfwise.functions import dom
 from shelfwise.functions.text import py_strip
 from shelfwise.operators import feeds as feed_ops
 from shelfwise.operators.dom_pass import dom_pass, json_profile_pass, probe_feature
-from shelfwise.operators.links import breadth_first, follow_chain
+from shelfwise.operators.links import breadth_first, cut_lineage, follow_chain
 from shelfwise.plans.pages import drop_query, drop_query_fragment, url_host, url_path
 from shelfwise.sources.tables import html_pages, is_json_body, latest_page_ids, read_table
 
@@ -152,7 +152,9 @@ def category_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = _latest(spark, tables_dir)
     stored = latest.select(F.col("url").alias("dst")).distinct()
     ok_latest = latest.filter(F.col("status") == 200)
-    links = _page_links(spark, tables_dir).join(ok_latest.select("page_id"), "page_id", "left_semi")
+    # one DOM pass; the link table is written once and read by every round
+    links = cut_lineage(_page_links(spark, tables_dir).join(ok_latest.select("page_id"), "page_id", "left_semi")
+                 .select("url", "abs"))
     cat_edges = (
         links.filter(url_path(F.col("abs")).startswith("/c/") & (F.lower(url_host("abs")) == F.lower(url_host("url"))))
         .select(F.col("url").alias("src"), F.col("abs").alias("dst"))
