@@ -25,11 +25,12 @@ from shelfwise.sources.tables import is_json_body, read_table
 
 def page_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """``web_pages`` read as a stream of files (schema taken from the stored table)."""
-    schema = read_table(spark, tables_dir, "web_pages").schema
+    files = f"{tables_dir.rstrip('/')}/web_pages*.parquet"
+    schema = spark.read.parquet(files).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/web_pages*.parquet")
+    return reader.parquet(files)
 
 
 def _batch_writer(out_dir: str):
