@@ -157,6 +157,18 @@ def _spec_rows(root, url):
     return out
 
 
+def _rows(root, url):
+    """Every table row in document order with its cells (own and descendant text)."""
+    out = []
+    for tr in root.iter():
+        if tr.tag == "tr":
+            out.append([
+                {"tag": c.tag, "own": c.own_text(), "text": c.text()}
+                for c in tr.iter() if c.tag in ("th", "td")
+            ])
+    return out
+
+
 def _dl(root, url):
     dts, dds = [], []
     for el in root.iter():
@@ -320,6 +332,7 @@ FEATURES: dict[str, Feature] = {
             _spec_rows,
         ),
         Feature("dl", "struct<dt:array<string>,dd:array<string>>", _dl),
+        Feature("rows", "array<array<struct<tag:string,own:string,text:string>>>", _rows),
         Feature("th_next", "array<struct<label:string,value:string>>", _th_next),
         Feature("ldjson", "array<string>", _ldjson),
         Feature("breadcrumb", "array<string>", _breadcrumb),
@@ -371,16 +384,65 @@ def rule_feature(name: str, steps: tuple, what: str = "text", mode: str = "first
     return Feature(name, elem_type if mode == "first" else f"array<{elem_type}>", fn)
 
 
+def pick(name: str, steps: tuple, what: str = "own", mode: str = "found", resolve_url: bool = False) -> Feature:
+    """A value read through a structural rule, the way a CSS query reads it.
+
+    ``what`` is ``own`` (first direct text node, trimmed), ``text``
+    (descendant text), ``owns`` (every direct text node) or ``attr:NAME``.
+    ``mode`` is ``first`` (the first match's value), ``found`` (the first
+    value any match has, like taking the first result of ``::text`` or
+    ``::attr()``) or ``all`` (every match's value; ``owns`` flattens).
+    With ``resolve_url`` non-empty values are resolved against the page URL.
+    """
+    if what == "owns":
+        ddl = "array<string>"
+    else:
+        ddl = "string" if mode != "all" else "array<string>"
+
+    def value(el):
+        if what == "owns":
+            return el.own_texts()
+        return dom.take(el, what)
+
+    def fix(v, url):
+        if resolve_url and isinstance(v, str) and v != "":
+            try:
+                return urljoin(url or "", v)
+            except ValueError:
+                return v
+        return v
+
+    def fn(root, url):
+        found = dom.select(root, steps)
+        if what == "owns":
+            return [t for e in found for t in e.own_texts()]
+        if mode == "first":
+            return fix(value(found[0]), url) if found else None
+        if mode == "found":
+            for e in found:
+                v = value(e)
+                if v is not None:
+                    return fix(v, url)
+            return None
+        return [fix(value(e), url) for e in found]
+
+    return Feature(name, ddl, fn)
+
+
 def dom_pass(
     pages: DataFrame,
     features: Iterable,
     keep: Sequence[str] = ("page_id",),
     url_col: str = "url",
     html_col: str = "html",
+    errors: bool = False,
 ) -> DataFrame:
     """Parse each page once and return ``keep`` columns plus one column per feature.
 
     ``features`` holds built-in feature names or :class:`Feature` objects.
+    A feature that raises yields null.  With ``errors`` an ``error`` column
+    names the first feature that raised on the page and why, so callers can
+    route failed pages to a rejects table instead of losing them silently.
     """
     feats = [FEATURES[f] if isinstance(f, str) else f for f in features]
     ship_package(pages.sparkSession)
@@ -389,6 +451,7 @@ def dom_pass(
     keep_fields = [src.schema[k] for k in keep]
     out_schema = StructType(
         keep_fields + [StructField(f.name, _parse_datatype_string(f.ddl), True) for f in feats]
+        + ([StructField("error", _parse_datatype_string("string"), True)] if errors else [])
     )
 
     from pyspark.sql.pandas.types import to_arrow_type
@@ -402,16 +465,24 @@ def dom_pass(
             urls = batch.column(url_col).to_pylist()
             htmls = batch.column(html_col).to_pylist()
             values = [[] for _ in feats]
+            failures = []
             for url, html in zip(urls, htmls):
                 root = dom.parse_html(html)
+                failure = None
                 for i, f in enumerate(feats):
                     try:
                         values[i].append(f.fn(root, url))
-                    except Exception:
+                    except Exception as exc:
                         values[i].append(None)
+                        if failure is None:
+                            failure = f"{f.name}: {type(exc).__name__}: {exc}"
+                failures.append(failure)
+            if errors:
+                values.append(failures)
             arrays = [batch.column(k) for k in keep]
             arrays += [pa.array(v, type=t) for v, t in zip(values, arrow_types)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *[f.name for f in feats]])
+            names = [*keep, *[f.name for f in feats]] + (["error"] if errors else [])
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return src.mapInArrow(run, out_schema)
 

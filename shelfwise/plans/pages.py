@@ -209,7 +209,9 @@ def extract_jsonld_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = feats.select("page_id", last_of_type(jsonld_items(F.col("ldjson")), "Product").alias("p")).filter(
         F.col("p").isNotNull()
     )
-    g = lambda path: F.get_json_object(F.col("p"), path)  # noqa: E731 - short accessor
+    def g(path):
+        return F.get_json_object(F.col("p"), path)
+
     image = g("$.image")
     offers = g("$.offers")
     offer_obj = offers.isNotNull() & py_strip(offers).startswith("{")
@@ -280,7 +282,9 @@ def extract_datalayer(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     prod = F.get_json_object(detail, "$.ecommerce.detail.products[0]")
     out = pages.select("page_id", prod.alias("p")).filter(F.col("p").isNotNull())
-    g = lambda k: F.get_json_object("p", f"$.{k}")  # noqa: E731 - short accessor
+    def g(k):
+        return F.get_json_object("p", f"$.{k}")
+
     return out.select(
         "page_id", g("id").alias("id"), g("dimension4").alias("dimension4"), g("price").alias("price"),
         g("category").alias("category"), F.coalesce(g("dimension4").contains("In stock"), F.lit(False)).alias("in_stock"),
