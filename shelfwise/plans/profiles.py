@@ -742,8 +742,8 @@ def ware_vendor_full(pages: DataFrame, cards: DataFrame) -> DataFrame:
 
 def ware_search_result(pages: DataFrame) -> DataFrame:
     """One vendor number fills the SKU, model and manufacturer columns."""
-    feats = _vendor_feats(pages)
-    v = _vendor_values(feats.withColumn("card", F.lit(None).cast("struct<category:string,image:string>")))
+    feats = _vendor_feats(pages).withColumn("card", F.lit(None).cast("struct<category:string,image:string>"))
+    v = _vendor_values(feats)
     values = {
         "name": v["name"], "item_sku": v["mfr"], "model_number": v["mfr"], "manufacturer": v["mfr"],
         "image_link": v["image_link"], "overview": v["overview"], "material": v["material"], "color": v["color"],
