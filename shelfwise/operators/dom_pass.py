@@ -429,6 +429,19 @@ def pick(name: str, steps: tuple, what: str = "own", mode: str = "found", resolv
     return Feature(name, ddl, fn)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one input partition per core.
+
+    A large page table arrives in many file splits and is left alone; a
+    small one (a single Parquet row group) would otherwise parse every page
+    in one task, so it is spread round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dom_pass(
     pages: DataFrame,
     features: Iterable,
@@ -447,7 +460,7 @@ def dom_pass(
     feats = [FEATURES[f] if isinstance(f, str) else f for f in features]
     ship_package(pages.sparkSession)
     keep = list(keep)
-    src = pages.select(*keep, *[c for c in (url_col, html_col) if c not in keep])
+    src = spread(pages.select(*keep, *[c for c in (url_col, html_col) if c not in keep]))
     keep_fields = [src.schema[k] for k in keep]
     out_schema = StructType(
         keep_fields + [StructField(f.name, _parse_datatype_string(f.ddl), True) for f in feats]
