@@ -436,6 +436,8 @@ def spread(df: DataFrame) -> DataFrame:
     small one (a single Parquet row group) would otherwise parse every page
     in one task, so it is spread round-robin first.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
