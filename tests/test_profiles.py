@@ -151,3 +151,11 @@ def test_feed_folder_reader(spark):
     assert got[("two.csv", 1)]["mfr"] == "AB-1" and got[("two.csv", 1)]["sku"] is None
     assert got[("bad.csv", None)]["error"] is not None
     assert len(got) == 4
+
+
+def test_catalog_from_pages_extracts_each_discovered_page_once(spark, table_dir):
+    d = shop_tables(spark, table_dir)
+    got = {r.page_id: r for r in pipelines.catalog_from_pages(spark, d).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].feed_name == "ovenmark" and got[1].sku == "SN101" and got[1].source_rank == 1
+    assert got[2].material == "Iron"
