@@ -853,8 +853,8 @@ def _item_values(item: Column, mfr: Column, name: Column, image: Column, stock:
     item_s, mfr_s = F.coalesce(item, mfr), F.coalesce(mfr, item)
     return {
         "Item No.": item_s, "Mfr Catalog No.": mfr_s, "Group Name": brand_of(name),
-        "Ecom Picture Name": image_file_name(image), "SAP Picture": image,
-        "Inactive": F.coalesce(stock["inactive"], F.lit("No")), "Indent Item": F.lit("No"),
+        "Ecom Picture Name": image, "SAP Picture": image_file_name(image),
+        "Inactive": F.coalesce(stock["inactive"], F.lit("No")), "Indent Item": F.lit(None),
         "# In Stock": stock["in_stock"], "Item Description": name, "Stock Description": stock["description"],
         "Warranty": warranty if warranty is not None else F.lit(None), "Serial Managed": F.lit("No"),
         "# List Price": price, **category_levels(crumbs), "Short Description": short,
@@ -874,7 +874,9 @@ def item_labeled_ids(pages: DataFrame) -> DataFrame:
     name = F.col("name")
     price = F.get(F.filter(F.col("price_text"), lambda t: t.contains("Our Price:")), 0)
     stock = stock_by_strong(ld_availability(p), jget(p, "$.offers.inventoryLevel.value"), F.col("stock_strong"))
-    short = F.substring(first_nonempty(F.col("short"), F.col("meta_desc"), F.col("long")), 1, 500)
+    # the short block cut at 500 characters, else the meta description, else the long text cut at 200 with '...'
+    long_cut = F.when(nonempty(F.col("long")).isNotNull(), F.concat(F.substring(F.col("long"), 1, 200), F.lit("...")))
+    short = F.coalesce(nonempty(F.substring(F.col("short"), 1, 500)), nonempty(py_strip(F.col("meta_desc"))), long_cut)
     crumbs = html_crumbs(F.coalesce(F.col("breadcrumb"), F.array().cast("array<string>")), name)
     v = _item_values(item_number(F.col("ids")), mfr_number(F.col("ids")), name,
                      first_nonempty(ld_image(p), F.col("og_image")), stock, strip_label(price, "Our Price:"),
@@ -956,7 +958,7 @@ def item_datalayer(pages: DataFrame) -> DataFrame:
         html_crumbs(F.coalesce(F.col("breadcrumb"), F.array().cast("array<string>")), F.col("name")))
     v = _item_values(item_or_ld, jget(p, "$.mpn"), F.col("name"), first_nonempty(ld_image(p), F.col("og_image")),
                      stock, F.coalesce(jget(prod, "$.price"), jget(p, "$.offers.price")), crumbs,
-                     first_nonempty(F.col("description"), F.col("meta_desc"), jget(p, "$.description")))
+                     first_nonempty(py_strip(F.col("meta_desc")), F.col("description"), jget(p, "$.description")))
     return conform(feats, ITEM18, v, keys=("page_id", "error"))
 
 
