@@ -126,3 +126,66 @@ def warranty_phrase(c: Column) -> Column:
 def title_word(c: Column) -> Column:
     """Upper-case the first letter, lower-case the rest."""
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+
+
+def digits_only(c: Column) -> Column:
+    """The digits of a reference string such as 'Ref. 12-345'; null when it has none."""
+    return F.nullif(F.regexp_replace(c, r"[^0-9]", ""), F.lit(""))
+
+
+def flatten_lines(c: Column, sep: str = " | ") -> Column:
+    """Line breaks become ``sep``.  With ``sep=', '`` a spacer line holding only a
+    non-breaking space is swallowed, so list items join cleanly."""
+    if sep.strip() == ",":
+        c = F.replace(c, F.lit("\n\u00a0\n"), F.lit(sep))
+    return F.replace(c, F.lit("\n"), F.lit(sep))
+
+
+def title_parts(title: Column, brand: str | None = None) -> Column:
+    """``struct(name, brand)`` from a page title: the name is the text before the first
+    pipe, trimmed; the brand is ``brand`` when the name contains it, else the name's first word."""
+    name = py_strip(F.substring_index(title, "|", 1))
+    first_word = F.get(F.split(name, " "), 0)
+    b = F.when(name.contains(brand), F.lit(brand)).otherwise(first_word) if brand else first_word
+    return F.struct(F.nullif(name, F.lit("")).alias("name"), b.alias("brand"))
+
+
+def text_between(c: Column, start: str, end: str, line: int | None = None) -> Column:
+    """The text between the first ``start`` marker and the first ``end`` marker after the
+    document start, or only its line number ``line`` (0-based); null when a marker is missing."""
+    s = F.locate(start, c)
+    e = F.locate(end, c)
+    body = F.when((s > 0) & (e > 0), F.substring(c, s + len(start), F.greatest(e - s - len(start), F.lit(0))))
+    if line is None:
+        return body
+    return F.get(F.split(body, "\n"), line)
+
+
+# Running-text attribute labels: product code, item name and colour (each up to a '<br' or the end).
+LABELED_ATTRIBUTES = {
+    "code": r"(?iU)Product Code:\s*(\S+)",
+    "item": r"(?iU)Item:\s*(.+?)(?=<br|$)",
+    "colour": r"(?iU)Colour:\s*(.+?)(?=<br|$)",
+    "material": r"(?U)Chất liệu:\s*([^-]+)",
+}
+
+
+def labeled_attributes(c: Column) -> Column:
+    """``struct(code, item, colour, material)`` read from running text with labels."""
+    def grab(p):
+        v = F.regexp_extract(c, p, 1)
+        return F.nullif(py_strip(v), F.lit(""))
+
+    code = F.replace(F.replace(grab(LABELED_ATTRIBUTES["code"]), F.lit("\n"), F.lit("")), F.lit("<br"), F.lit(""))
+    return F.struct(code.alias("code"), grab(LABELED_ATTRIBUTES["item"]).alias("item"),
+                    grab(LABELED_ATTRIBUTES["colour"]).alias("colour"),
+                    grab(LABELED_ATTRIBUTES["material"]).alias("material"))
+
+
+def strip_label(c: Column, label: str, keep_after: bool = False) -> Column:
+    """Remove a label such as 'Our Price:'.  With ``keep_after`` only the text after the
+    label is kept (collapsed), and text without the label passes through unchanged."""
+    if not keep_after:
+        return py_strip(F.replace(c, F.lit(label), F.lit("")))
+    pos = F.locate(label, c)
+    return F.when(pos > 0, collapse_ws(F.substring(c, pos + len(label), 1 << 30))).otherwise(c)
