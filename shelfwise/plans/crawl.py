@@ -362,3 +362,35 @@ def snapshot_fallback(spark: SparkSession, tables_dir: str, shops=("pastryloft",
         "sku", "name", "image_link", "product_url",
     )
     return feeds.unionByName(snaps)
+
+
+def listing_page_seeds(spark: SparkSession, tables_dir: str, last_page: int | None = None) -> DataFrame:
+    """Numbered listing URLs of every stored category, each marked with its stored outcome.
+
+    Page 1 is the category URL itself and page ``n`` is ``<category>/page/n/``;
+    the range runs to ``last_page``, or by default to one past the highest page
+    number stored for the category (the next page a crawl would request).
+    ``outcome`` is ``ok``, ``failed`` (latest fetch not status 200) or ``not_stored``.
+    """
+    from shelfwise.functions.urls import seed_page_urls
+
+    latest = _latest(spark, tables_dir)
+    paged = latest.select(
+        F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 1).alias("base"),
+        F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 2).alias("n"),
+    ).filter(F.col("base") != "").groupBy("base").agg(F.max(F.col("n").cast("int")).alias("max_n"))
+    cats = latest.filter(url_path(F.col("url")).rlike(CATEGORY_PATH)).select(
+        F.col("url").alias("category_url"), F.regexp_replace("url", "/$", "").alias("base")).distinct()
+    cats = cats.join(paged, "base", "left").select(
+        "category_url", F.concat(F.col("base"), F.lit("/page/%d/")).alias("template"),
+        F.coalesce(F.col("max_n"), F.lit(1)).alias("max_n"))
+    if last_page is None:
+        seeds = cats.select("*", F.explode(F.sequence(F.lit(1), F.col("max_n") + 1)).alias("page_no")).withColumn(
+            "url", F.when(F.col("page_no") == 1, F.col("category_url")).otherwise(
+                F.expr("format_string(template, page_no)")))
+    else:
+        seeds = seed_page_urls(cats, 1, last_page, "template", first_page_col="category_url")
+    outcome = F.when(F.col("status").isNull(), F.lit("not_stored")).when(F.col("status") == 200, F.lit("ok")).otherwise(
+        F.lit("failed"))
+    return seeds.join(latest.select("url", "status"), "url", "left").select(
+        "category_url", F.col("page_no").cast("int"), "url", outcome.alias("outcome"))

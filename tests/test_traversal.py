@@ -76,3 +76,16 @@ def test_pages_until_empty(spark, table_dir):
     got = sorted((r.category_url, r.page_no, r.links) for r in crawl.pages_until_empty(spark, table_dir).collect())
     assert (f"{HOST}/c/a", 1, 1) in got and (f"{HOST}/c/a", 2, 1) in got
     assert all(not (c == f"{HOST}/c/a" and n == 3) for c, n, _ in got)
+
+
+def test_listing_page_seeds(spark, table_dir):
+    write_tables(spark, table_dir, web_pages=(graph_pages(), PAGES_SCHEMA))
+    got = {(r.category_url, r.page_no): (r.url, r.outcome) for r in crawl.listing_page_seeds(spark, table_dir).collect()}
+    a = f"{HOST}/c/a"
+    assert got[(a, 1)] == (a, "ok")
+    assert got[(a, 3)] == (f"{a}/page/3/", "ok")
+    assert got[(a, 4)] == (f"{a}/page/4/", "not_stored")
+    assert got[(f"{HOST}/c/b", 2)] == (f"{HOST}/c/b/page/2/", "not_stored")
+    assert (a, 5) not in got
+    capped = crawl.listing_page_seeds(spark, table_dir, last_page=2)
+    assert capped.filter(capped.category_url == a).count() == 2
