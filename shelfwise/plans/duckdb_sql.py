@@ -346,3 +346,31 @@ RESUME_FROM_OFFSET_SQL = """
 SELECT row_id, rank() OVER (ORDER BY row_id) AS pos, rank() OVER (ORDER BY row_id) > 2150 AS processed
 FROM ware_master
 """
+
+# Numbered listing URLs per stored category up to one past its highest stored page, with outcome.
+LISTING_PAGE_SEEDS_SQL = r"""
+WITH latest AS (
+  SELECT url, arg_max(status, (fetched_at, page_id)) AS status
+  FROM web_pages GROUP BY url
+),
+cats AS (
+  SELECT DISTINCT url AS category_url, regexp_replace(url, '/$', '') AS base
+  FROM latest
+  WHERE regexp_matches(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), '^/c/[^/]+/?$')
+),
+paged AS (
+  SELECT regexp_extract(url, '^(.*)/page/(\d+)/$', 1) AS base,
+         max(CAST(regexp_extract(url, '^(.*)/page/(\d+)/$', 2) AS INTEGER)) AS max_n
+  FROM latest WHERE regexp_extract(url, '^(.*)/page/(\d+)/$', 1) <> '' GROUP BY 1
+),
+seeds AS (
+  SELECT c.category_url, c.base, s.page_no
+  FROM cats c LEFT JOIN paged p USING (base),
+       LATERAL (SELECT unnest(generate_series(1, coalesce(p.max_n, 1) + 1)) AS page_no) s
+)
+SELECT category_url, CAST(page_no AS INTEGER) AS page_no,
+       CASE WHEN page_no = 1 THEN category_url ELSE base || '/page/' || page_no || '/' END AS url,
+       CASE WHEN l.status IS NULL THEN 'not_stored' WHEN l.status = 200 THEN 'ok' ELSE 'failed' END AS outcome
+FROM seeds s
+LEFT JOIN latest l ON l.url = CASE WHEN s.page_no = 1 THEN s.category_url ELSE s.base || '/page/' || s.page_no || '/' END
+"""
