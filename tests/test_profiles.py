@@ -159,3 +159,42 @@ def test_catalog_from_pages_extracts_each_discovered_page_once(spark, table_dir)
     assert set(got) == {1, 2}
     assert got[1].feed_name == "ovenmark" and got[1].sku == "SN101" and got[1].source_rank == 1
     assert got[2].material == "Iron"
+
+
+# Made-up tableware shop pages for the multi-shop lookup: the main shop gives most columns,
+# a second shop volume and pattern, a third the barcode.
+DISH = ("<html><body><h1 class='product_title'>Plate 20 cm</h1><span class='sku'>AB-1</span>"
+        "<img class='wp-post-image' src='https://cdn.example.com/ab-1.jpg'>"
+        "<div class='description'><p>Round plate</p></div>"
+        "<table class='shop_attributes'><tr><th>Material</th><td>Porcelain</td></tr>"
+        "<tr><th>Capacity</th><td>25 cl</td></tr></table></body></html>")
+CUP = ("<html><body><h1 class='page-header'>Plate</h1><p class='mfr'>Mfr #: AB-1</p>"
+       "<table class='specs'><tr><th>Pattern</th><td>Dots</td></tr><tr><th>Capacity</th><td>30 cl</td></tr></table>"
+       "</body></html>")
+PLATE = ("<html><body><h1>Plate</h1><table><tr><th>Barcode</th><td>0123</td></tr></table>"
+         "<script type='application/ld+json'>{\"@type\": \"Product\", \"sku\": \"CD-2\"}</script></body></html>")
+MASTER_SCHEMA = ("row_id long, item_no string, mfr_catalog_no string, group_name string, item_description string, "
+                 "image_link string, overview string, length string, width string, height string, capacity string, "
+                 "volume string, diameter string, color string, material string, ean_code string, barcode string, "
+                 "pattern string, features string, shape string, edge_style string")
+
+
+def test_multi_source_lookup_applies_each_shop(spark, table_dir):
+    pages = [
+        page(1, "https://www.dishhall.example.com/product/ab-1/", DISH, site="dishhall"),
+        page(2, "https://cuphouse.example.com/product/ab-1/", CUP, site="cuphouse"),
+        page(3, "https://platewise.example.com/product/cd-2/", PLATE, site="platewise"),
+    ]
+    blank = [None] * 16
+    master = [(1, "1", " ab-1 ", "g", "d", *blank), (2, "2", "CD-2", "g", "d", *blank),
+              (3, "3", None, "g", "d", *blank)]
+    master[0] = master[0][:5] + ("old.jpg",) + master[0][6:]
+    d = write_tables(spark, table_dir, web_pages=(pages, PAGES_SCHEMA), ware_master=(master, MASTER_SCHEMA))
+    got = {r.row_id: r for r in pipelines.multi_source_lookup(spark, d).collect()}
+    a, b, c = got[1], got[2], got[3]
+    assert (a.image_link, a.material, a.capacity) == ("https://cdn.example.com/ab-1.jpg", "Porcelain", "25 cl")
+    assert (a.pattern, a.volume) == ("Dots", "30 cl")
+    assert (a.found_dishhall, a.found_cuphouse, a.found_platewise) == (True, True, False)
+    # the barcode shop applies although the main shop found nothing for this key
+    assert (b.barcode, b.found_dishhall, b.found_platewise) == ("0123", False, True)
+    assert c.image_link is None and not (c.found_dishhall or c.found_cuphouse or c.found_platewise)
