@@ -117,14 +117,15 @@ def carry_listing_context(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct("fetched_at", "page_id", "pos").alias("o"),
         F.struct(category.alias("category"), F.col("c.title").alias("card_title")).alias("v"),
     ).groupBy("product_url").agg(F.min_by("v", "o").alias("v"))
-    # latest status-200 fetch of each product page, for its h1
-    ok = _web(spark, tables_dir, "page_id", "url", "status", "fetched_at").filter(F.col("status") == 200)
-    latest_ok = latest_page_ids(ok)
+    # the name comes from the latest fetch of each product page, when that fetch is a status-200 page
+    fetches = _web(spark, tables_dir, "page_id", "url", "status", "fetched_at")
+    latest = latest_page_ids(fetches)
     products = html_pages(_web(spark, tables_dir, "page_id", "url", "html", "status")).join(
-        latest_ok.select("page_id"), "page_id", "left_semi"
+        latest.select("page_id"), "page_id", "left_semi"
     ).join(first.select(F.col("product_url").alias("url")), "url", "left_semi")
     h1 = dom_pass(products, ["h1"], keep=("page_id", "url"))
-    stored_ok = latest_ok.select(F.col("url").alias("product_url"), "page_id")
+    # rows only for product URLs with at least one status-200 fetch
+    stored_ok = fetches.filter(F.col("status") == 200).select(F.col("url").alias("product_url")).distinct()
     return (
         first.join(stored_ok, "product_url")
         .join(h1.select(F.col("url").alias("product_url"), F.col("h1")), "product_url", "left")

@@ -89,3 +89,22 @@ def test_listing_page_seeds(spark, table_dir):
     assert (a, 5) not in got
     capped = crawl.listing_page_seeds(spark, table_dir, last_page=2)
     assert capped.filter(capped.category_url == a).count() == 2
+
+
+def test_listing_context_names_come_from_latest_fetch(spark, table_dir):
+    cards = ("<html><body><a class='product-link' href='/product/p1/?ref=a'><span class='title'>Card One</span></a>"
+             "<a class='product-link' href='/product/p2/'><span class='title'>Card Two</span></a></body></html>")
+    rows = [
+        page(1, f"{HOST}/c/pans", cards),
+        page(2, f"{HOST}/c/pans/page/2/", cards, minutes=5),
+        page(3, f"{HOST}/product/p1/", "<html><body><h1>Old One</h1></body></html>", minutes=-10),
+        page(4, f"{HOST}/product/p1/", None, status=404),
+        page(5, f"{HOST}/product/p2/", "<html><body><h1>Two <b>New</b></h1></body></html>"),
+        page(6, f"{HOST}/product/p3/", "<html><body><h1>Unlinked</h1></body></html>"),
+    ]
+    write_tables(spark, table_dir, web_pages=(rows, PAGES_SCHEMA))
+    got = {r.product_url: (r.category, r.card_title, r.name) for r in crawl.carry_listing_context(spark, table_dir).collect()}
+    assert got == {
+        f"{HOST}/product/p1/": ("pans", "Card One", "Card One"),
+        f"{HOST}/product/p2/": ("pans", "Card Two", "Two New"),
+    }
