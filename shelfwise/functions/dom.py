@@ -136,6 +136,11 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {})
         self.stack = [self.root]
 
+    def updatepos(self, i, j):
+        """Skip line and column bookkeeping: positions are never reported, and counting
+        newlines on every token is a measurable share of the parse."""
+        return j
+
     # -- helpers -------------------------------------------------------------
     def _open_index(self, tags, boundary):
         for i in range(len(self.stack) - 1, 0, -1):
