@@ -110,8 +110,10 @@ def extracted_feeds(spark: SparkSession, tables_dir: str, family: str | None = N
             parts.append(_feed_rows(recs, f, [F.coalesce(F.col("page_id"), F.lit(-1)).alias("page_id"),
                                               F.col("pos")]))
         else:
+            source = f.host[4:] if (f.host or "").startswith("www.") else (f.host or f.feed_name)
             recs = profiles.run_profile(spark, tables_dir, FEED_PROFILES[f.feed_name],
-                                        pages=pages.filter(F.col("site") == f.feed_name), sites=[f.feed_name])
+                                        pages=pages.filter(F.col("site") == f.feed_name), sites=[f.feed_name],
+                                        source=source)
             parts.append(_feed_rows(recs, f, [F.col("page_id"), F.lit(0).alias("pos")]))
     return union_by_name(parts)
 
@@ -155,11 +157,7 @@ def crawl_search_enrich_bakeware(spark: SparkSession, tables_dir: str, n: int =
     win = ops.first_per_key(rows, "key", ["_ord"], catalog.BAKE_TARGETS, prefer=has_image(F.col("image_link")))
     winners = win.select("key", *[(normalize_image(F.col(c)) if c == "image_link" else csv_value(F.col(c))).alias("w_" + c)
                                   for c in catalog.BAKE_TARGETS])
-    enriched = catalog.enrich_bakeware(master, winners)
-    flagged = enriched.join(
-        master.select("row_id", normalize_sku(F.col("sku")).alias("_k")).join(
-            winners.select(F.col("key").alias("_k")).withColumn("matched", F.lit(True)), "_k", "left"
-        ).select("row_id", F.coalesce("matched", F.lit(False)).alias("matched")), "row_id", "left")
+    flagged = catalog.enrich_bakeware(master, winners, flag="matched")
     out = catalog._write_and_read(spark, flagged, "bake_master_crawled", out_path)
     report = out.agg(F.count(F.lit(1)).alias("rows"), F.count_if("matched").alias("matched")).first()
     log.info("bakeware crawl and enrichment: %s rows, %s matched", report.rows, report.matched)

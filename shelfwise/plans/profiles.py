@@ -307,12 +307,13 @@ def split_rejects(spark: SparkSession, records: DataFrame, name: str) -> DataFra
     never parse pages again.  Returns the good records without ``error``.
     """
     path = work_dir(spark, name)
-    records.write.mode("overwrite").parquet(f"{path}/records")
-    done = spark.read.parquet(f"{path}/records")
-    rejects = done.filter(F.col("error").isNotNull()).select("page_id", "error")
-    rejects.write.mode("overwrite").parquet(f"{path}/rejects")
-    log.info("%s: pages whose extraction failed are in %s/rejects", name, path)
-    return done.filter(F.col("error").isNull()).drop("error")
+    # one write: good records under rejected=false, failed pages under rejected=true
+    flagged = records.withColumn("rejected", F.col("error").isNotNull())
+    flagged.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    log.info("%s: pages whose extraction failed are in %s/rejected=true", name, path)
+    # the schema is given so that a run without any page still reads back as an empty table
+    done = spark.read.schema(flagged.schema).parquet(path)
+    return done.filter(~F.col("rejected")).drop("error", "rejected")
 
 
 # -- common rules ---------------------------------------------------------------------------------
@@ -1060,10 +1061,12 @@ PROFILES = {
 
 
 def run_profile(spark: SparkSession, tables_dir: str, name: str, pages: DataFrame | None = None,
-                sites=None) -> DataFrame:
+                sites=None, source: str | None = None) -> DataFrame:
     """Extract one record per product page with a profile, rejects written aside.
 
-    ``pages`` defaults to the stored product pages of the profile's shops.
+    ``pages`` defaults to the stored product pages of the profile's shops;
+    ``source`` (the shop's host for the source column) is read from the feed
+    manifest when not given.
     """
     prof = PROFILES[name]
     sites = tuple(sites or prof.sites)
@@ -1071,7 +1074,7 @@ def run_profile(spark: SparkSession, tables_dir: str, name: str, pages: DataFram
         pages = product_pages(spark, tables_dir, sites)
     args = []
     if prof.needs_source:
-        args.append(shop_source(spark, tables_dir, sites[0]))
+        args.append(source or shop_source(spark, tables_dir, sites[0]))
     if prof.needs_cards:
         args.append(_listing_cards(spark, tables_dir, sites))
     return split_rejects(spark, prof.fn(pages, *args), name)

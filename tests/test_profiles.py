@@ -91,6 +91,7 @@ def test_rejects_are_split_out(spark, table_dir):
     feats = dom_pass(pages, [Feature("probe", "string", explode_on_tart)], keep=("page_id",), errors=True)
     kept = profiles.split_rejects(spark, feats, "probe_test")
     assert sorted(r.page_id for r in kept.collect()) == [2]
+    assert profiles.split_rejects(spark, feats.filter("page_id < 0"), "probe_empty").count() == 0
     errors = {r.page_id: r.error for r in feats.collect()}
     assert errors[2] is None and errors[1].startswith("probe: ValueError")
 
