@@ -374,3 +374,57 @@ SELECT category_url, CAST(page_no AS INTEGER) AS page_no,
 FROM seeds s
 LEFT JOIN latest l ON l.url = CASE WHEN s.page_no = 1 THEN s.category_url ELSE s.base || '/page/' || s.page_no || '/' END
 """
+
+# One row per item of each stored JSON search payload: data if non-empty, else products.
+EXTRACT_API_PRODUCTS_SQL = r"""
+WITH payloads AS (
+  SELECT page_id, html FROM web_pages
+  WHERE status = 200 AND html IS NOT NULL AND regexp_matches(html, '^\s*\{') AND json_valid(html)
+),
+arrays AS (
+  SELECT page_id,
+         CASE WHEN json_type(html, '$.data') = 'ARRAY' AND json_array_length(html, '$.data') > 0
+              THEN json_extract(html, '$.data') ELSE json_extract(html, '$.products') END AS arr
+  FROM payloads
+),
+items AS (
+  SELECT page_id, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS pos, arr
+  FROM arrays WHERE json_type(arr) = 'ARRAY'
+),
+fields AS (
+  SELECT page_id, pos, json_extract(arr, '$[' || pos || ']') AS item FROM items
+)
+SELECT page_id, CAST(pos AS INTEGER) AS pos,
+       coalesce(nullif(json_extract_string(item, '$.name'), ''), nullif(json_extract_string(item, '$.title'), '')) AS name,
+       CASE WHEN img LIKE '//%' THEN 'https:' || img ELSE img END AS image,
+       coalesce(nullif(json_extract_string(item, '$.url'), ''), nullif(json_extract_string(item, '$.pdp_url'), '')) AS url,
+       coalesce(nullif(json_extract_string(item, '$.description'), ''),
+                nullif(json_extract_string(item, '$.category'), '')) AS description
+FROM (
+  SELECT *, coalesce(nullif(json_extract_string(item, '$.image_uri'), ''), nullif(json_extract_string(item, '$.image'), ''),
+                     nullif(json_extract_string(item, '$.image_url'), '')) AS img
+  FROM fields
+)
+"""
+
+# Product id, stock text, price and category from the first data-layer item with product detail.
+EXTRACT_DATALAYER_SQL = r"""
+WITH pages AS (
+  SELECT page_id, '[' || regexp_extract(html, '(?s)var dlObjects=\[(.*?)\];', 1) || ']' AS arr
+  FROM web_pages
+  WHERE status = 200 AND html IS NOT NULL AND NOT regexp_matches(html, '^\s*\{')
+    AND regexp_matches(html, '(?s)var dlObjects=\[(.*?)\];')
+),
+valid AS (SELECT * FROM pages WHERE json_valid(arr) AND json_type(arr) = 'ARRAY'),
+items AS (
+  SELECT page_id, pos, json_extract(arr, '$[' || pos || '].ecommerce.detail.products[0]') AS p
+  FROM (SELECT page_id, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS pos FROM valid)
+),
+firsts AS (
+  SELECT page_id, arg_min(p, pos) AS p FROM items WHERE p IS NOT NULL AND json_type(p) <> 'NULL' GROUP BY page_id
+)
+SELECT page_id, json_extract_string(p, '$.id') AS id, json_extract_string(p, '$.dimension4') AS dimension4,
+       json_extract_string(p, '$.price') AS price, json_extract_string(p, '$.category') AS category,
+       coalesce(contains(json_extract_string(p, '$.dimension4'), 'In stock'), false) AS in_stock
+FROM firsts
+"""
