@@ -428,3 +428,33 @@ SELECT page_id, json_extract_string(p, '$.id') AS id, json_extract_string(p, '$.
        coalesce(contains(json_extract_string(p, '$.dimension4'), 'In stock'), false) AS in_stock
 FROM firsts
 """
+
+# Feed rows of the snapshot shops, plus each snapshot row once for shops with a failed fetch.
+SNAPSHOT_FALLBACK_SQL = r"""
+WITH failed AS (
+  SELECT DISTINCT site AS feed_name FROM web_pages
+  WHERE site IN ('pastryloft', 'bakemart') AND (
+    status >= 400
+    OR (status = 200 AND (html IS NULL OR html = ''))
+    OR (status = 200 AND regexp_matches(html, '^\s*\{') AND (
+        NOT json_valid(html)
+        OR (coalesce(CASE WHEN json_type(html, '$.data') = 'ARRAY' THEN json_array_length(html, '$.data') END, 0) = 0
+            AND coalesce(CASE WHEN json_type(html, '$.products') = 'ARRAY' THEN json_array_length(html, '$.products') END, 0) = 0)))
+  )
+)
+SELECT feed_name, 'feed' AS origin, file_path || '#' || CAST(row_ord AS VARCHAR) AS record_ref,
+       sku, name, image_link, product_url
+FROM feed_records WHERE feed_name IN ('pastryloft', 'bakemart')
+UNION ALL
+SELECT feed_name, 'snapshot', 'snapshot#' || CAST(snapshot_id AS VARCHAR), sku, name, image_link, product_url
+FROM snapshot_records WHERE feed_name IN (SELECT feed_name FROM failed)
+"""
+
+# Rows written per feed CSV: every feed that has rows.
+WRITE_FEED_FILES_SQL = "SELECT feed_name, count(*) AS rows FROM feed_records GROUP BY feed_name"
+
+# Records written as JSON Lines per feed.
+WRITE_JSON_RECORDS_SQL = "SELECT feed_name, count(*) AS records FROM snapshot_records GROUP BY feed_name"
+
+# Rows saved per group workbook of the tableware master (null is its own group).
+WRITE_GROUP_WORKBOOKS_SQL = "SELECT group_name, count(*) AS rows FROM ware_master GROUP BY group_name"
