@@ -33,15 +33,33 @@ def positions(df: DataFrame, order_col: str, name: str = "pos", partitions: int
 
 
 def limit_per_group(df: DataFrame, by: list[str], order: list[Column], n: int) -> DataFrame:
-    """Keep the first ``n`` rows of each group by ``order``."""
+    """Keep the first ``n`` rows of each group by ``order``.
+
+    Spark plans a ``row_number() <= n`` filter with a partial group limit
+    before the shuffle, so even a group holding a third of all rows sends
+    at most ``n`` rows per input partition across the network.
+    """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
 def take_while(df: DataFrame, by: list[str], order: list[Column], cond: Column) -> DataFrame:
-    """Keep each group's rows up to (not including) the first row failing ``cond``."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("_ok", F.bool_and(cond).over(w)).filter("_ok").drop("_ok")
+    """Keep each group's rows up to (not including) the first row failing ``cond``.
+
+    A null ``cond`` fails.  The first failing position per group is a
+    partial ``min`` aggregate, so no group is ever gathered into one task;
+    rows are then kept by comparing with that position.
+    """
+    pos = F.struct(*order)
+    stops = df.filter(~F.coalesce(cond, F.lit(False))).groupBy(*by).agg(F.min(pos).alias("_stop"))
+    stops = stops.select(*[F.col(b).alias(f"_by{i}") for i, b in enumerate(by)], "_stop")
+    # null group keys form a group of their own, so the join is null-safe
+    match = [F.col(b).eqNullSafe(F.col(f"_by{i}")) for i, b in enumerate(by)]
+    return (
+        df.withColumn("_pos", pos).join(stops, match, "left")
+        .filter(F.col("_stop").isNull() | (F.col("_pos") < F.col("_stop")))
+        .drop("_pos", "_stop", *[f"_by{i}" for i in range(len(by))])
+    )
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
