@@ -429,19 +429,35 @@ def pick(name: str, steps: tuple, what: str = "own", mode: str = "found", resolv
     return Feature(name, ddl, fn)
 
 
+# Inputs smaller than this many bytes per core are spread before the Python stage.
+SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one input partition per core.
+    """Give a Python stage at least one input partition per core when the input is small.
 
-    A large page table arrives in many file splits and is left alone; a
-    small one (a single Parquet row group) would otherwise parse every page
-    in one task, so it is spread round-robin first.
+    A large page table arrives in many file splits and is left alone.  An
+    input read from fewer files than cores, holding under 128 MB per core,
+    may sit in a single split (one Parquet row group), which would parse every
+    page in one task; it is spread round-robin first.  The decision uses only
+    the input file list and sizes, so nothing is executed to make it.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= cores:
+        return df
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    if total > cores * SPREAD_BYTES_PER_CORE:
+        return df
+    return df.repartition(cores)
 
 
 def dom_pass(
