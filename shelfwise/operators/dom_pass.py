@@ -95,9 +95,13 @@ def _card_fields(card, url):
             if image:
                 break
     if image is None:
-        img = card.find(lambda e: e.tag == "img")
-        if img is not None:
-            image = img.attrs.get("src") or img.attrs.get("data-src") or None
+        # the first src any img carries, else the first data-src; empty values count as absent
+        imgs = [e for e in card.iter() if e.tag == "img"]
+        for attr in ("src", "data-src"):
+            values = [e.attrs[attr] for e in imgs if attr in e.attrs]
+            if values and values[0]:
+                image = values[0]
+                break
     h3 = card.find(lambda e: e.tag == "h3")
     return {"title": title, "href": href, "abs": resolve(url, href), "image": image,
             "cls": card.attrs.get("class"), "tag": card.tag, "h3": h3.text() if h3 is not None else None}

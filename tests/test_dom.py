@@ -51,3 +51,11 @@ def test_rules_as_data():
     root = dom.parse_html('<div id="x"><span class="sku">A1</span></div><span class="sku">B2</span>')
     steps = (dom.Step("div", id="x"), dom.Step("span", classes=("sku",), child=True))
     assert [e.text() for e in dom.select(root, steps)] == ["A1"]
+
+
+def test_card_image_takes_first_src_then_first_data_src():
+    html = ("<div class='product-card'><img data-src='/lazy.jpg'><img src='/real.jpg'></div>"
+            "<div class='product-card'><img src=''><img data-src='/lazy2.jpg'></div>"
+            "<div class='product-card'><img src='' data-src=''></div>")
+    cards = dp._cards(dom.parse_html(html), "https://shop.example.com/")
+    assert [c["image"] for c in cards] == ["/real.jpg", "/lazy2.jpg", None]
