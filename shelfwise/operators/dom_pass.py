@@ -433,6 +433,21 @@ def pick(name: str, steps: tuple, what: str = "own", mode: str = "found", resolv
     return Feature(name, ddl, fn)
 
 
+# Pages handled per step of the DOM pass; see ``slices``.
+SLICE_ROWS = 256
+
+
+def slices(batches):
+    """Arrow batches cut into slices of at most ``SLICE_ROWS`` rows (zero-copy).
+
+    Only one slice's page bodies are ever held as Python strings, whatever
+    batch size the session's Arrow settings hand to the stage.
+    """
+    for whole in batches:
+        for start in range(0, whole.num_rows, SLICE_ROWS):
+            yield whole.slice(start, SLICE_ROWS)
+
+
 # Inputs smaller than this many bytes per core are spread before the Python stage.
 SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -496,7 +511,7 @@ def dom_pass(
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in slices(batches):
             urls = batch.column(url_col).to_pylist()
             htmls = batch.column(html_col).to_pylist()
             values = [[] for _ in feats]
