@@ -13,6 +13,7 @@ import re
 from urllib.parse import urljoin
 
 import duckdb
+import pytest
 
 from shelfwise.plans import profiles
 
@@ -28,10 +29,10 @@ def _own(pattern, page):
 def expected_records(folder):
     rows = duckdb.sql(
         f"SELECT page_id, url, html FROM read_parquet('{folder}/web_pages.parquet') "
-        "WHERE site = 'ovenmark' AND status = 200 AND url LIKE '%/product/%' AND html IS NOT NULL "
-        "AND NOT regexp_matches(html, '^\\s*\\{')").fetchall()
+        "WHERE site = 'ovenmark' AND status = 200 AND url LIKE '%/product/%'").fetchall()
     out = {}
     for pid, url, page in rows:
+        page = page or ""
         rec = {"sku": _own(r'<span class="sku">([^<]*)<', page),
                "name": _own(r'<h1 class="product_title">([^<]*)<', page)}
         image = None
@@ -61,8 +62,9 @@ def expected_records(folder):
     return out
 
 
-def test_shop_table_profile_on_stored_pages(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_shop_table_profile_on_stored_pages(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
     want = expected_records(folder)
     got = {r.page_id: r.asDict() for r in profiles.extract_bake_shop_table(spark, folder).collect()}
     assert set(got) == set(want)
