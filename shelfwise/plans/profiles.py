@@ -224,11 +224,6 @@ def image_file_name(c: Column) -> Column:
     return F.when(nonempty(c).isNotNull(), F.substring_index(c, "/", -1))
 
 
-def https_image(c: Column) -> Column:
-    """Protocol-relative links get https:."""
-    return F.when(c.startswith("//"), F.concat(F.lit("https:"), c)).otherwise(c)
-
-
 def category_levels(parts: Column) -> dict:
     return {"Main Category": F.get(parts, 0), "Sub1 Category": F.get(parts, 1), "Sub2 Category": F.get(parts, 2)}
 
@@ -612,13 +607,6 @@ def _listing_cards(spark: SparkSession, tables_dir: str, sites) -> DataFrame:
     ).groupBy("product_url").agg(F.min_by("v", "o").alias("card"))
 
 
-def with_listing_context(spark: SparkSession, tables_dir: str, records: DataFrame, sites) -> DataFrame:
-    """Left-join each product record to the first listing card linking to its page."""
-    cards = _listing_cards(spark, tables_dir, sites)
-    key = F.substring_index(F.col("url"), "?", 1)
-    return records.withColumn("_u", key).join(cards.withColumnRenamed("product_url", "_u"), "_u", "left").drop("_u")
-
-
 def ware_popup_card(pages: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """Code and overview are the first two info values; the listing card fills a missing name or code;
     missing measures are read from the title, loosely."""

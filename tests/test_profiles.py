@@ -199,3 +199,10 @@ def test_multi_source_lookup_applies_each_shop(spark, table_dir):
     # the barcode shop applies although the main shop found nothing for this key
     assert (b.barcode, b.found_dishhall, b.found_platewise) == ("0123", False, True)
     assert c.image_link is None and not (c.found_dishhall or c.found_cuphouse or c.found_platewise)
+
+
+def test_every_profile_returns_its_layout(spark, sf0001):
+    for name, prof in profiles.PROFILES.items():
+        df = profiles.run_profile(spark, sf0001, name)
+        assert df.columns == ["page_id", *profiles.LAYOUTS[prof.layout]], name
+        assert df.count() == profiles.product_pages(spark, sf0001, prof.sites).count(), name
