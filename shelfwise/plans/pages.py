@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import py_strip
 from shelfwise.operators.dom_pass import dom_pass
-from shelfwise.sources.tables import html_pages, is_json_body, ok_pages, read_table
+from shelfwise.sources.tables import html_pages, is_json_body, read_table
 
 
 def _pages(spark, tables_dir, cols=("page_id", "url", "html", "status")):
