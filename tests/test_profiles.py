@@ -206,3 +206,42 @@ def test_every_profile_returns_its_layout(spark, sf0001):
         df = profiles.run_profile(spark, sf0001, name)
         assert df.columns == ["page_id", *profiles.LAYOUTS[prof.layout]], name
         assert df.count() == profiles.product_pages(spark, sf0001, prof.sites).count(), name
+
+
+BAKE_MASTER_SCHEMA = ("row_id long, sku string, product_name string, brand string, category string, image_link string, "
+                      "overview string, length string, width string, height string, volume string, diameter string, "
+                      "color string, material string, ean_code string, pattern string, barcode string, "
+                      "product_url string, source string")
+# Made-up search page of a shop: two result cards, the second one naming the key.
+SEARCH = ("<html><body><div class='results'>"
+          "<div class='search-result'><a href='/product/sn9/'><h3>SN9 Other</h3></a><img src='https://cdn.example.com/o.jpg'></div>"
+          "<div class='search-result'><a href='/product/sn2/'><h3>SN2 Cake Ring</h3></a>"
+          "<img src='https://cdn.example.com/sn2.jpg'></div></div></body></html>")
+
+
+def test_crawl_search_enrich_bakeware_end_to_end(spark, table_dir):
+    pages = [
+        page(1, "https://www.ovenmark.example.com/product/sn101/", SHOP_FULL),
+        page(4, "https://www.ovenmark.example.com/c/pans", LISTING),
+        page(8, "https://pastryloft.example.com/search?q=SN2", SEARCH, site="pastryloft"),
+    ]
+    sources = [
+        ("ovenmark", "www.ovenmark.example.com", "bakeware", 1, "BAKE17", "sku", True, False, profiles.BAKE17),
+        ("addon_search", None, "bakeware", 6, "BAKE17", "sku", False, False, profiles.BAKE17),
+    ]
+    blank = [None] * 14
+    master = [(1, " sn101 ", "Ring", "B", "c", *blank), (2, "SN2", "Cake ring", "B", "c", *blank),
+              (3, "SN3", "None found", "B", "c", *blank), (4, None, "No key", "B", "c", *blank)]
+    master[1] = master[1][:6] + ("Old text",) + master[1][7:]
+    d = write_tables(spark, table_dir, web_pages=(pages, PAGES_SCHEMA), feed_sources=(sources, SOURCES_SCHEMA),
+                     bake_master=(master, BAKE_MASTER_SCHEMA))
+    got = {r.row_id: r for r in pipelines.crawl_search_enrich_bakeware(spark, d).collect()}
+    a, b, c, n = got[1], got[2], got[3], got[4]
+    # filled from the extracted shop page; the key is written back unchanged
+    assert a.matched and a.sku == " sn101 " and a.length == "20 cm" and a.source == "ovenmark.example.com"
+    assert a.image_link == "https://www.ovenmark.example.com/media/t.jpg"
+    # no shop page carries SN2: the stored search finds the card naming it
+    assert b.matched and b.image_link == "https://cdn.example.com/sn2.jpg" and b.source == "pastryloft"
+    assert b.product_url == "https://pastryloft.example.com/product/sn2/" and b.overview == "Old text"
+    assert not c.matched and c.image_link is None
+    assert not n.matched
