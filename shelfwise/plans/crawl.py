@@ -18,7 +18,7 @@ from shelfwise.functions.text import py_strip
 from shelfwise.operators import feeds as feed_ops
 from shelfwise.operators.dom_pass import dom_pass, json_profile_pass, probe_feature
 from shelfwise.operators.links import breadth_first, cut_lineage, follow_chain
-from shelfwise.plans.pages import drop_query, drop_query_fragment, url_host, url_path
+from shelfwise.plans.pages import drop_query, drop_query_fragment, page_links_table, url_host, url_path
 from shelfwise.sources.tables import html_pages, is_json_body, latest_page_ids, read_table
 
 # Category listing paths: /c/NAME, optionally with a trailing slash.
@@ -38,7 +38,13 @@ def _latest(spark, tables_dir) -> DataFrame:
 
 
 def _page_links(spark, tables_dir, where=None, keep=("page_id", "url")) -> DataFrame:
-    """One row per a-with-href of status-200 HTML pages: page columns, pos, href, abs, cls, rel."""
+    """One row per a-with-href of status-200 HTML pages: page columns, pos, href, abs, cls, rel.
+
+    The common case (no page filter, page id and url kept) reads the shared
+    link table, so the pages are parsed once for all link jobs.
+    """
+    if where is None and set(keep) <= {"page_id", "url"}:
+        return page_links_table(spark, tables_dir).select(*keep, "pos", "href", "abs", "cls", "rel")
     pages = html_pages(_web(spark, tables_dir, "page_id", "url", "html", "status", *[k for k in keep if k not in ("page_id", "url")]))
     if where is not None:
         pages = pages.filter(where)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import py_strip
 from shelfwise.operators.dom_pass import dom_pass
+from shelfwise.session import work_dir
 from shelfwise.sources.tables import html_pages, is_json_body, read_table
 
 
@@ -31,6 +32,50 @@ def html_features(spark: SparkSession, tables_dir: str, features, keep=("page_id
     return dom_pass(pages, features, keep=keep)
 
 
+# Written link tables of this process, by table folder and input file versions.
+_LINK_TABLES: dict = {}
+
+
+def _input_version(spark: SparkSession, files: list[str]) -> tuple:
+    """Paths, sizes and modification times of a table's files (read from the file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, st.getLen(), st.getModificationTime()))
+    return tuple(out)
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def page_links_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per a-with-href of every status-200 HTML page: ``page_id, url, pos, href, abs, cls, rel``.
+
+    The link-graph jobs (discovery, frontier, walks, listings) all start from
+    this table, so it is parsed once and written to the checkpoint folder;
+    later jobs of the same session reuse it while the page table's files are
+    unchanged.
+    """
+    pages = read_table(spark, tables_dir, "web_pages")
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), _input_version(spark, pages.inputFiles()))
+    path = _LINK_TABLES.get(key)
+    if path is None or not _exists(spark, path):
+        src = html_pages(pages.select("page_id", "url", "html", "status"))
+        feats = dom_pass(src, ["links"], keep=("page_id", "url"))
+        rows = feats.select("page_id", "url", F.posexplode("links").alias("pos", "l")).select(
+            "page_id", "url", F.col("pos").cast("int").alias("pos"), "l.href", "l.abs", "l.cls", "l.rel")
+        path = work_dir(spark, "page_links")
+        rows.write.mode("overwrite").parquet(path)
+        _LINK_TABLES[key] = path
+    return spark.read.parquet(path)
+
+
 def last_wins(arr: Column, key: str) -> Column:
     """Drop array elements whose ``key`` appears again later (the last one wins)."""
     return F.filter(
@@ -68,16 +113,11 @@ def url_host(url: Column) -> Column:
 # -- links and cards -------------------------------------------------------------------
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per link of every stored HTML page, with its raw and resolved target."""
-    feats = html_features(spark, tables_dir, ["links"])
-    href = F.col("l.href")
-    t = py_strip(href)
+    links = page_links_table(spark, tables_dir)
+    t = py_strip(F.col("href"))
     unusable = (t == "") | t.startswith("javascript:") | t.startswith("#")
-    return feats.select("page_id", F.posexplode("links").alias("pos", "l")).select(
-        "page_id",
-        F.col("pos").cast("int"),
-        href.alias("href"),
-        F.when(~unusable, F.col("l.abs")).alias("dst_url"),
-        F.col("l.cls").alias("link_class"),
+    return links.select(
+        "page_id", "pos", "href", F.when(~unusable, F.col("abs")).alias("dst_url"), F.col("cls").alias("link_class"),
     )
 
 

@@ -108,3 +108,15 @@ def test_listing_context_names_come_from_latest_fetch(spark, table_dir):
         f"{HOST}/product/p1/": ("pans", "Card One", "Card One"),
         f"{HOST}/product/p2/": ("pans", "Card Two", "Two New"),
     }
+
+
+def test_link_table_follows_a_rewritten_page_table(spark, table_dir):
+    from shelfwise.plans import pages
+
+    write_tables(spark, table_dir, web_pages=(graph_pages(), PAGES_SCHEMA))
+    first = pages.extract_links(spark, table_dir).count()
+    again = pages.extract_links(spark, table_dir).count()
+    rows = [page(1, f"{HOST}/", listing(["/c/a"]))]
+    write_tables(spark, table_dir, web_pages=(rows, PAGES_SCHEMA))
+    after = pages.extract_links(spark, table_dir).count()
+    assert first == again and after == 1
