@@ -594,16 +594,16 @@ def _listing_cards(spark: SparkSession, tables_dir: str, sites) -> DataFrame:
 
     listings = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "status", "html", "fetched_at")
     listings = html_pages(listings.filter(F.col("site").isin(list(sites)))).filter(url_path(F.col("url")).startswith("/c/"))
-    card_image = pick("card_images", (S("div", classes=("product-card",)), S("img")), "attr:src", mode="all")
-    cards = dom_pass(listings, ["link_cards", card_image], keep=("page_id", "url", "fetched_at"))
-    cards = cards.select("page_id", "url", "fetched_at", F.posexplode("link_cards").alias("pos", "c"),
-                         "card_images").filter(F.col("c.href").contains("/product/"))
+    # each card's link, title and image are read inside that card, so they always belong together
+    cards = dom_pass(listings, ["cards"], keep=("page_id", "url", "fetched_at"))
+    cards = cards.select("page_id", "url", "fetched_at", F.posexplode("cards").alias("pos", "c")).filter(
+        F.col("c.href").contains("/product/"))
     category = F.regexp_extract(url_path(F.col("url")), r"^/c/([^/]*)", 1)
     return cards.select(
         drop_query(F.col("c.abs")).alias("product_url"),
         F.struct("fetched_at", "page_id", "pos").alias("o"),
         F.struct(category.alias("category"), F.col("c.title").alias("card_title"),
-                 F.get("card_images", F.col("pos")).alias("image")).alias("v"),
+                 F.col("c.image").alias("image")).alias("v"),
     ).groupBy("product_url").agg(F.min_by("v", "o").alias("card"))
 
 
