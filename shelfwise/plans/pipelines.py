@@ -51,15 +51,29 @@ def url_key(u):
     return F.concat(F.lower(root), F.substring(u, F.length(root) + 1, 1 << 30))
 
 
-def discovered_urls(spark: SparkSession, tables_dir: str, sites, marker: str = "/product/") -> DataFrame:
-    """``(site, key)`` of product URLs linked from the shops' category listing pages."""
-    pages = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "status", "html")
-    listings = html_pages(pages.filter(F.col("site").isin(list(sites)))).filter(
-        url_path(F.col("url")).startswith("/c/") | (url_path(F.col("url")).isin("", "/")))
+# Listing pages: category pages (/c/...) and home pages.
+def _is_listing(url):
+    return url_path(url).startswith("/c/") | url_path(url).isin("", "/")
+
+
+def discover_product_pages(pages: DataFrame, marker: str = "/product/") -> DataFrame:
+    """``page_id`` of the latest status-200 fetch of every product URL a listing page links to.
+
+    ``pages`` holds ``page_id, site, url, status, fetched_at, html``.  Links
+    are read from the home and ``/c/`` pages; URLs are matched with scheme and
+    host lower-cased and query and fragment dropped.  Only the narrow
+    ``(site, url, fetched_at, page_id)`` columns are aggregated.
+    """
+    listings = html_pages(pages.select("site", "url", "status", "html")).filter(_is_listing(F.col("url")))
     links = dom_pass(listings, ["links"], keep=("site",))
-    hrefs = links.select("site", F.explode("links").alias("l")).filter(
-        F.col("l.href").contains(marker) & ~py_strip(F.col("l.href")).startswith("javascript:"))
-    return hrefs.select("site", url_key(F.col("l.abs")).alias("key")).distinct()
+    linked = links.select("site", F.explode("links").alias("l")).filter(
+        F.col("l.href").contains(marker) & ~py_strip(F.col("l.href")).startswith("javascript:")
+    ).select("site", url_key(F.col("l.abs")).alias("key")).distinct()
+    ok = pages.select("page_id", "site", "url", "status", "fetched_at").filter(
+        (F.col("status") == 200) & F.col("url").contains(marker))
+    latest = ok.groupBy("site", url_key(F.col("url")).alias("key")).agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return latest.join(linked, ["site", "key"], "left_semi").select("page_id")
 
 
 def latest_ok_pages(spark: SparkSession, tables_dir: str, sites, marker: str = "/product/") -> DataFrame:
@@ -72,16 +86,32 @@ def latest_ok_pages(spark: SparkSession, tables_dir: str, sites, marker: str = "
 
 def discovered_product_pages(spark: SparkSession, tables_dir: str, sites) -> DataFrame:
     """The latest stored fetch of every discovered product page, copied once, partitioned by shop."""
-    wanted = latest_ok_pages(spark, tables_dir, sites).join(discovered_urls(spark, tables_dir, sites), ["site", "key"],
-                                                            "left_semi")
-    pages = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "html", "status")
-    picked = html_pages(pages.filter(F.col("site").isin(list(sites)))).join(wanted.select("page_id"), "page_id",
-                                                                             "left_semi")
+    pages = read_table(spark, tables_dir, "web_pages").select(
+        "page_id", "site", "url", "status", "fetched_at", "html").filter(F.col("site").isin(list(sites)))
+    picked = pages.join(discover_product_pages(pages), "page_id", "left_semi")
     path = work_dir(spark, "product_pages")
     picked.select("page_id", "site", "url", "html").write.mode("overwrite").partitionBy("site").parquet(path)
     return spark.read.parquet(path)
 
 
+def build_catalog(pages: DataFrame, profile: str, source: str | None = None) -> DataFrame:
+    """Discover the product pages of a page table and extract one record per page with a profile.
+
+    ``pages`` is any table of stored fetches (``page_id, site, url, status,
+    fetched_at, html``), for example one shop's crawl.  Pages whose extraction
+    fails are written to a rejects partition in the checkpoint folder.
+    """
+    spark = pages.sparkSession
+    prof = profiles.PROFILES[profile]
+    chosen = pages.join(discover_product_pages(pages), "page_id", "left_semi").select("page_id", "site", "url", "html")
+    args = []
+    if prof.needs_source:
+        args.append(source or "")
+    if prof.needs_cards:
+        args.append(profiles.listing_cards(pages.select("page_id", "url", "status", "html", "fetched_at")))
+    return profiles.split_rejects(spark, prof.fn(chosen, *args), profile)
+
+
 def _manifest(spark, tables_dir):
     return ops.read_manifest(read_table(spark, tables_dir, "feed_sources"))
 

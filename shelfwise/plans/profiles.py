@@ -589,11 +589,20 @@ LABELED_CODE = r"(?U):\s*(\S+)\s*$"
 
 
 def _listing_cards(spark: SparkSession, tables_dir: str, sites) -> DataFrame:
-    """Per product URL, the first listing card pointing at it: category, card title and card image."""
+    """Per product URL, the first listing card of the shops' stored pages pointing at it."""
+    pages = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "status", "html", "fetched_at")
+    return listing_cards(pages.filter(F.col("site").isin(list(sites))))
+
+
+def listing_cards(pages: DataFrame) -> DataFrame:
+    """Per product URL, the first listing card pointing at it: category, card title and card image.
+
+    ``pages`` holds ``page_id, url, status, html, fetched_at``; its status-200
+    ``/c/`` pages are the listings, ordered by fetch time, page and position.
+    """
     from shelfwise.plans.pages import drop_query, url_path
 
-    listings = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "status", "html", "fetched_at")
-    listings = html_pages(listings.filter(F.col("site").isin(list(sites)))).filter(url_path(F.col("url")).startswith("/c/"))
+    listings = html_pages(pages).filter(url_path(F.col("url")).startswith("/c/"))
     # each card's link, title and image are read inside that card, so they always belong together
     cards = dom_pass(listings, ["cards"], keep=("page_id", "url", "fetched_at"))
     cards = cards.select("page_id", "url", "fetched_at", F.posexplode("cards").alias("pos", "c")).filter(

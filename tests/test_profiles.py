@@ -245,3 +245,11 @@ def test_crawl_search_enrich_bakeware_end_to_end(spark, table_dir):
     assert b.product_url == "https://pastryloft.example.com/product/sn2/" and b.overview == "Old text"
     assert not c.matched and c.image_link is None
     assert not n.matched
+
+
+def test_build_catalog_on_a_page_table(spark, table_dir):
+    d = shop_tables(spark, table_dir)
+    pages = spark.read.parquet(f"{d}/web_pages.parquet")
+    got = {r.page_id: r for r in pipelines.build_catalog(pages, "bake_shop_table", "shop.example.com").collect()}
+    assert set(got) == {1, 2}
+    assert got[1].sku == "SN101" and got[1].source == "shop.example.com"
