@@ -458,3 +458,10 @@ WRITE_JSON_RECORDS_SQL = "SELECT feed_name, count(*) AS records FROM snapshot_re
 
 # Rows saved per group workbook of the tableware master (null is its own group).
 WRITE_GROUP_WORKBOOKS_SQL = "SELECT group_name, count(*) AS rows FROM ware_master GROUP BY group_name"
+
+# Per site: fetches, blocked pages, script-rendered shells and pages mentioning products.
+PAGE_DIAGNOSTICS_BY_SITE_SQL = f"""
+SELECT site, count(*) AS pages, count(*) FILTER (WHERE blocked) AS blocked,
+       count(*) FILTER (WHERE shell) AS shells, count(*) FILTER (WHERE has_product) AS with_product
+FROM ({PAGE_DIAGNOSTICS_SQL}) GROUP BY site
+"""
