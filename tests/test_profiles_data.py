@@ -85,3 +85,25 @@ def test_marketplace_profile_on_stored_pages(spark, data_root):
     assert set(got) == set(want)
     bad = [(p, f, got[p][f], v) for p, rec in want.items() for f, v in rec.items() if got[p][f] != v]
     assert bad == []
+
+
+def test_stock_status_from_bold_stock_text(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    want = {}
+    for site in ("ovenmark", "pastryloft", "dishhall"):
+        for pid, url, page in stored_pages(folder, site):
+            strong = first_group(r'<p class="stock"><strong>([^<]*)</strong>', page)
+            text = htmlmod.unescape(strong).strip() if strong is not None else None
+            low = (text or "").lower()
+            if "application/ld+json" in page:
+                continue
+            if low == "in stock":
+                desc = "In Stock"
+            elif any(w in low for w in ("out of stock", "backorder", "special order")):
+                desc = text
+            else:
+                desc = None
+            want[pid] = (na(desc), "N/A", "No")
+    got = {r.page_id: (r.stock_description, r.in_stock, r.inactive)
+           for r in profiles.stock_status(spark, folder).collect() if r.page_id in want}
+    assert got == want
