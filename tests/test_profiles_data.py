@@ -107,3 +107,25 @@ def test_stock_status_from_bold_stock_text(spark, data_root):
     got = {r.page_id: (r.stock_description, r.in_stock, r.inactive)
            for r in profiles.stock_status(spark, folder).collect() if r.page_id in want}
     assert got == want
+
+
+def test_stock_status_from_the_data_layer(spark, data_root):
+    import json
+
+    folder = os.path.join(data_root, "sf0.01")
+    want = {}
+    for pid, url, page in stored_pages(folder, "servestock"):
+        m = re.search(r"var dlObjects=\[(.*?)\];", page, re.S)
+        dim4 = None
+        if m:
+            try:
+                items = json.loads("[" + m.group(1) + "]")
+                dim4 = items[0]["ecommerce"]["detail"]["products"][0].get("dimension4")
+            except (ValueError, LookupError, TypeError, AttributeError):
+                dim4 = None
+        if dim4 is None:
+            continue
+        want[pid] = (dim4, "In Stock", "No") if "In stock" in dim4 else (dim4, "0", "Yes")
+    got = {r.page_id: (r.stock_description, r.in_stock, r.inactive)
+           for r in profiles.stock_status(spark, folder).collect() if r.page_id in want}
+    assert got == want and len(want) > 0
