@@ -93,6 +93,26 @@ WARE_SPEC_LABELS = {
     "edge_style": ["edge style"],
 }
 
+# Lower-cased labels of a specification table plus definition list, per record field; the
+# first present wins.  The barcode falls back to the EAN.
+TABLE_AND_LIST_LABELS = {
+    "material": ["material", "material type"],
+    "color": ["color", "colour"],
+    "pattern": ["pattern", "design"],
+    "length": ["length"],
+    "width": ["width"],
+    "height": ["height", "depth"],
+    "volume_capacity": ["capacity", "volume"],
+    "diameter": ["diameter"],
+    "country_of_origin": ["country of origin", "made in"],
+    "upc_barcode": ["upc", "barcode", "ean"],
+    "ean_code": ["ean", "ean code"],
+    "model_number": ["model"],
+    "hazmat": ["hazmat"],
+    "oversize": ["oversize"],
+    "marketplace_uom": ["uom"],
+}
+
 # Text marking a product as unavailable, matched in lower case.
 UNAVAILABLE_TEXT = ["unavailable", "out of stock", "discontinued"]
 
@@ -569,11 +589,10 @@ def ware_table_and_list(pages: DataFrame) -> DataFrame:
         F.array().cast("array<struct<label:string,value:string>>"))
     pairs = F.concat(header_text_pairs(F.col("rows")), dl_pairs)
     specs = spec_map_of(pairs, lower=True)
-    v = _ware_values(F.col("specs"))
+    v = {k: lookup(F.col("specs"), labels) for k, labels in TABLE_AND_LIST_LABELS.items()}
     name = F.col("h1")
     v["diameter"] = F.when(missing(v["diameter"]), diameter_in(name)).otherwise(v["diameter"])
     v["volume_capacity"] = F.when(missing(v["volume_capacity"]), capacity_in(name)).otherwise(v["volume_capacity"])
-    v["upc_barcode"] = F.coalesce(v["upc_barcode"], v["ean_code"])
     values = {
         "name": name, "item_sku": F.col("span_sku"), "manufacturer": F.col("span_sku"),
         "image_link": first_nonempty(F.col("img_src"), F.col("img_data_src"), F.col("og_image")),
