@@ -229,8 +229,8 @@ def one_site_item_catalog(spark: SparkSession, tables_dir: str, site: str = "ser
     recs = profiles.run_profile(spark, tables_dir, profile, pages=pages, sites=[site])
     rows = recs
     path = out_dir or work_dir(spark, f"{site}_catalog")
-    book = rows.withColumn("workbook", F.lit(site)).withColumn("row_no", F.col("page_id"))
-    manifest = files.write_group_workbooks(book.drop("page_id"), path, "workbook", "row_no")
+    book = rows.withColumn("workbook", F.lit(site))
+    manifest = files.write_group_workbooks(book, path, "workbook", "page_id", columns=profiles.ITEM18)
     written = manifest.collect()
     log.info("%s catalog saved as %s", site, [r.file for r in written])
     return rows

@@ -253,3 +253,12 @@ def test_build_catalog_on_a_page_table(spark, table_dir):
     got = {r.page_id: r for r in pipelines.build_catalog(pages, "bake_shop_table", "shop.example.com").collect()}
     assert set(got) == {1, 2}
     assert got[1].sku == "SN101" and got[1].source == "shop.example.com"
+
+
+def test_one_site_catalog_workbook_round_trip(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="shelfwise-catalog-")
+    rows = pipelines.one_site_item_catalog(spark, sf0001, out_dir=out)
+    records = sorted(rows.collect(), key=lambda r: r.page_id)
+    read = sorted(files.read_workbooks(spark, out).collect(), key=lambda r: r.row_id)
+    assert read[0].cells == profiles.ITEM18
+    assert [r.cells for r in read[1:]] == [[rec[c] for c in profiles.ITEM18] for rec in records]
