@@ -1124,7 +1124,16 @@ extract_ware_search_result = _job("ware_search_result")
 extract_ware_vendor_full = _job("ware_vendor_full")
 extract_ware_storefront = _job("ware_storefront")
 extract_item_labeled_ids = _job("item_labeled_ids")
-extract_item_price_list = _job("item_price_list")
+def extract_item_price_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Title, item number and price per product page, also saved as a fully quoted price list CSV."""
+    from shelfwise.sources import files
+
+    records = run_profile(spark, tables_dir, "item_price_list")
+    path = out_dir or work_dir(spark, "price_list")
+    # rows in page order: the sort is distributed and the single output file keeps its order
+    files.write_quoted_csv(records.orderBy("page_id").select(*[F.col(f"`{c}`") for c in PRICE3]), path)
+    log.info("price list saved in %s", path)
+    return records
 extract_item_jsonld = _job("item_jsonld")
 extract_item_datalayer = _job("item_datalayer")
 extract_item_microdata = _job("item_microdata")

@@ -262,3 +262,17 @@ def test_one_site_catalog_workbook_round_trip(spark, sf0001):
     read = sorted(files.read_workbooks(spark, out).collect(), key=lambda r: r.row_id)
     assert read[0].cells == profiles.ITEM18
     assert [r.cells for r in read[1:]] == [[rec[c] for c in profiles.ITEM18] for rec in records]
+
+
+def test_price_list_csv_round_trip(spark, sf0001):
+    import csv
+    import glob
+
+    out = tempfile.mkdtemp(prefix="shelfwise-prices-")
+    records = sorted(profiles.extract_item_price_list(spark, sf0001, out_dir=out).collect(), key=lambda r: r.page_id)
+    (part,) = glob.glob(f"{out}/part-*.csv")
+    with open(part, newline="", encoding="utf-8") as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == profiles.PRICE3
+    assert rows[1:] == [[r[c] for c in profiles.PRICE3] for r in records]
+    assert all(line.startswith('"') for line in open(part, encoding="utf-8"))
