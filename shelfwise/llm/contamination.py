@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import ascii_lower, digest_of, saved, table
 
 WINDOW = 10
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words are ASCII letters and digits, and every other character from 0x80 on.
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 #: One character of a word in a text that still has its capitals, and one between words.
-LETTER, GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+LETTER, GAP = r"[a-zA-Z0-9\x80-\x{10FFFF}]", r"[^a-zA-Z0-9\x80-\x{10FFFF}]"
 
 
 def _words(text: Column) -> Column:
