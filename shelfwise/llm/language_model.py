@@ -24,6 +24,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +41,12 @@ from shelfwise.llm.common import python_ready, saved, table, utf8
 END = b""
 HEAD = 200_000
 #: Classes: the end, then the most frequent words, then the rest by their last letters.
-CLASSES, OWN_CLASS = 32, 12
+CLASSES, OWN_CLASS = 16, 8
 FEATURES, TEMPLATES = 1 << 13, 3
 STEP, RATE = 16_384, 0.3
 #: Features that are averaged together, and words that a task remembers or counts before it hands them on.
 BLOCK, REMEMBERED = 256, 400_000
 
-_BITS = np.int64(5)
 _COUNTS = StructType([StructField("word", BinaryType()), StructField("n", LongType())])
 _BLOCKS = StructType([StructField("block", IntegerType()), StructField("seen", BinaryType()), StructField("weights", BinaryType())])
 _SCORES = StructType([
@@ -83,7 +84,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 class Codes(dict):
     """Word to a number that holds its hash and, in the lowest bits, its class."""
 
-    def __init__(self, frequent: list[bytes]):
+    def __init__(self, frequent: tuple[bytes, ...]):
         self.own = {END: 0} | {w: i + 1 for i, w in enumerate(frequent)}
 
     def __missing__(self, word: bytes) -> int:
@@ -97,7 +98,7 @@ class Codes(dict):
         if len(self) > REMEMBERED:
             self.clear()
         lengths = np.array([len(t) for t in texts])
-        codes = np.fromiter((self[w] for t in texts for w in t), np.int64, lengths.sum())
+        codes = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
         place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         last = np.where(place > 0, np.roll(codes, 1), 1)
         before = np.where(place > 1, np.roll(codes, 2), 1)
@@ -106,9 +107,15 @@ class Codes(dict):
         return codes & (CLASSES - 1), np.stack(mixed, axis=1)
 
 
+@lru_cache(maxsize=1)
+def codes_for(frequent: tuple[bytes, ...]) -> Codes:
+    """One for each Python worker, which runs many tasks."""
+    return Codes(frequent)
+
+
 @dataclass
 class Model:
-    frequent: list[bytes]
+    frequent: tuple[bytes, ...]
     head: dict
     prior: np.ndarray
     weights: np.ndarray
@@ -148,11 +155,11 @@ def _pieces(length: int) -> Iterator[slice]:
     return (slice(i, i + STEP) for i in range(0, length, STEP))
 
 
-def trained(texts: DataFrame, frequent: list[bytes], prior: np.ndarray) -> np.ndarray:
+def trained(texts: DataFrame, frequent: tuple[bytes, ...], prior: np.ndarray) -> np.ndarray:
     """The averaged weights after every task has descended on its documents."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, rows = Codes(frequent), TEMPLATES * FEATURES
+        codes, rows = codes_for(frequent), TEMPLATES * FEATURES
         model = Model(frequent, {}, prior, np.zeros((rows, CLASSES), np.float32))
         seen = np.zeros(rows, np.float32)
         for _, words in _groups(batches):
@@ -183,7 +190,7 @@ def trained(texts: DataFrame, frequent: list[bytes], prior: np.ndarray) -> np.nd
     return weights / np.maximum(seen, 1)[:, None]
 
 
-def class_sizes(counts: DataFrame, frequent: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def class_sizes(counts: DataFrame, frequent: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Training tokens and distinct words of each class."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +222,7 @@ def head_of(counts: DataFrame) -> dict:
 def _score(shared, log_sizes: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row, part = shared.value, 0, TaskContext.get().partitionId()
-        codes, head = Codes(model.frequent), model.head
+        codes, head = codes_for(model.frequent), model.head
         for batch, texts in _groups(batches):
             classes, features = codes.of(texts)
             logs = np.concatenate([model.class_log(features[p])[np.arange(len(classes[p])), classes[p]] for p in _pieces(len(classes))])
@@ -249,7 +256,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = saved(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head = head_of(counts)
-    frequent = sorted((w for w in head if w != END), key=lambda w: (-head[w], w))[: OWN_CLASS - 1]
+    frequent = tuple(sorted((w for w in head if w != END), key=lambda w: (-head[w], w))[: OWN_CLASS - 1])
     tokens_in, words_in = class_sizes(counts, frequent)
     prior = np.log((tokens_in + 0.5) / (total + 0.5 * CLASSES)).astype(np.float32)
     model = Model(frequent, head, prior, trained(training, frequent, prior))

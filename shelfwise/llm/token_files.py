@@ -23,6 +23,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from shelfwise.llm.common import python_ready, table, utf8
 from shelfwise.session import work_dir
@@ -40,8 +41,8 @@ from shelfwise.session import work_dir
 END = 2
 #: Ids to a block, and ids after which a chunk is closed at the next document's end.
 BLOCK, CHUNK = 65_536, 1_000_000
-#: Pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers; as many older ones are kept beside them.
+REMEMBERED = 600_000
 
 #: The published split pattern of byte-level BPE: no merge crosses these pieces.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -58,49 +59,55 @@ _READ = StructType([
 
 
 class Encoder:
-    """Ids of texts as little-endian 32-bit bytes, remembering the pieces it has seen.
+    """Ids of texts as little-endian 32-bit bytes, remembering the words it has seen.
 
-    Words repeat, so most lookups replace an encoding. ``_Spaced`` is keyed by
-    what follows a single space, which always begins a piece.
+    Words repeat, so most lookups replace an encoding. ``words`` is keyed by
+    what follows a single space, which always begins a piece. When it is full,
+    the words used since the last time are kept.
     """
 
-    class _Pieces(dict):
-        def __init__(self, tokenizer: Tokenizer):
-            self.model = tokenizer.model
-
-        def __missing__(self, piece: str) -> bytes:
-            shown = piece.encode().decode("latin-1").translate(HIDDEN)
-            tokens = self.model.tokenize(shown)
-            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-            self[piece] = ids
-            return ids
-
-    class _Spaced(dict):
-        def __init__(self, pieces: dict):
-            self.pieces = pieces
+    class _Words(dict):
+        def __init__(self, model: models.Model):
+            self.model, self.older = model, {}
 
         def __missing__(self, word: str) -> bytes:
-            ids = b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + word)))
+            ids = self.older.get(word)
+            if ids is None:
+                # letters alone are one piece with the space before them
+                pieces = [" " + word] if word.isalpha() else PIECES.findall(" " + word)
+                ids = b"".join(map(self.piece, pieces))
             self[word] = ids
             return ids
 
+        def piece(self, piece: str) -> bytes:
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(HIDDEN))
+            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+        def turn(self) -> None:
+            if len(self) > REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = self._Pieces(self.tokenizer)
-        self.spaced = self._Spaced(self.pieces)
+        self.words = self._Words(self.tokenizer.model)
 
     def __call__(self, text: str) -> bytes:
-        if len(self.pieces) + len(self.spaced) > REMEMBERED:
-            self.pieces.clear()
-            self.spaced.clear()
+        self.words.turn()
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *words = text.split(" ")
         # equal only if every white space stands alone between two words
         if len(text.split()) == text.count(" ") + text.count("\n") + 1:
-            return b"".join(map(self.pieces.__getitem__, PIECES.findall(first))) + b"".join(map(self.spaced.__getitem__, words))
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+            first, *words = text.split(" ")
+            return b"".join(map(self.words.piece, PIECES.findall(first))) + b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.piece, PIECES.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """One for each Python worker, which runs many tasks."""
+    return Encoder(tokenizer_file)
 
 
 def to_planes(ids: bytes) -> list[bytes]:
@@ -120,7 +127,7 @@ def from_planes(planes: list[bytes]) -> bytes:
 
 def _chunks(tokenizer_file: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(tokenizer_file), np.array([END], "<u4").tobytes()
+        encode, end = encoder(tokenizer_file), np.array([END], "<u4").tobytes()
         part, chunk = TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
 
