@@ -7,8 +7,8 @@ distinct lower-case words of a text and the first letters of longer ones,
 which catch inflected forms. They are hashed into a fixed table, so the model
 has the same size for every corpus.
 
-The model is fitted on at most ``LABELLED`` labelled documents, chosen by hash
-with both labels equally weighted, and then sent to the tasks that score all
+The model is fitted on at most ``LABELLED`` labelled documents, chosen by the
+hash of their ids, with both labels equally weighted, and then sent to the tasks that score all
 documents.
 
 Defined cases: a null or empty text has no terms and gets the score of the
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from shelfwise.llm.common import python_ready, table, utf8
+from shelfwise.llm.common import python_ready, saved, table, utf8
 
 LABELLED = 12_000
 TERMS, FACTORS = 1 << 18, 4
@@ -116,17 +116,19 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 6) -> Machine:
     return machine
 
 
-def trained(labelled: DataFrame) -> Machine:
-    """Fit on ``text, toxic`` rows, at most ``LABELLED`` of them, those with the smallest hashes."""
-    python_ready(labelled.sparkSession)
+def trained(docs: DataFrame, labels: DataFrame) -> Machine:
+    """Fit on the texts of at most ``LABELLED`` rows of ``labels(doc_id, toxic)``, those whose ids have the smallest hashes."""
+    python_ready(docs.sparkSession)
 
     @F.arrow_udf("array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([terms_of(t) for t in utf8(texts)], pa.list_(pa.int64()))
 
-    rows = labelled.filter(F.col("toxic").isin(0, 1)).select("text", "toxic", F.xxhash64("text").alias("h"))
-    bounded = rows.orderBy("h", "toxic").limit(LABELLED).select(hashed("text").alias("terms"), "toxic").toArrow()
-    terms = [np.asarray(t.values) for t in bounded["terms"]]
+    # chosen by id before any text is read, and written, so that Spark sees how short the table is
+    chosen = labels.filter(F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED)
+    rows = docs.select("doc_id", "text").join(saved(chosen.select("doc_id", "toxic"), "chosen-labels"), "doc_id")
+    bounded = rows.select(hashed("text").alias("terms"), "toxic", "doc_id").toArrow().sort_by([("doc_id", "ascending")])
+    terms = [np.asarray(t.values, np.int64) for t in bounded["terms"]]
     return fit(terms, bounded["toxic"].to_numpy().astype(np.int64))
 
 
@@ -151,7 +153,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model that never saw a held-out label."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    machine = trained(docs.join(labels, "doc_id").filter(~held_out(F.col("doc_id"))))
+    machine = trained(docs, labels.filter(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
                          scorer(spark, machine)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
