@@ -101,16 +101,14 @@ class Element:
         if self.tag in RAW_TEXT_TAGS:
             return [c for c in self.children if isinstance(c, str) and not isinstance(c, Comment)]
 
-        def walk(el: Element):
-            for c in el.children:
-                if isinstance(c, Element):
-                    if skip_raw and c.tag in RAW_TEXT_TAGS:
-                        continue
-                    walk(c)
-                elif not isinstance(c, Comment):
-                    out.append(c)
-
-        walk(self)
+        left = [self]
+        while left:
+            node = left.pop()
+            if isinstance(node, Element):
+                if node is self or not (skip_raw and node.tag in RAW_TEXT_TAGS):
+                    left.extend(reversed(node.children))
+            elif not isinstance(node, Comment):
+                out.append(node)
         return out
 
     def text(self) -> str:
@@ -197,30 +195,33 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.stack[-1].children.append(Comment(data))
 
+    def parse_marked_section(self, i, report=1):
+        """A section that HTML doesn't know, such as ``<![foo[x]]>``, is a comment, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
 
 def parse_html(html: str | None) -> Element:
-    """Parse a page body into an element tree; never raises on bad markup."""
+    """Parse a page body into an element tree; an error of the parser reaches the caller, who reports the page."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 
 def comments(root: Element) -> list[str]:
     out: list[str] = []
 
-    def walk(el: Element):
-        for c in el.children:
-            if isinstance(c, Comment):
-                out.append(str(c))
-            elif isinstance(c, Element):
-                walk(c)
-
-    walk(root)
+    left = [root]
+    while left:
+        node = left.pop()
+        if isinstance(node, Comment):
+            out.append(str(node))
+        elif isinstance(node, Element):
+            left.extend(reversed(node.children))
     return out
 
 

@@ -517,8 +517,11 @@ def dom_pass(
             values = [[] for _ in feats]
             failures = []
             for url, html in zip(urls, htmls):
-                root = dom.parse_html(html)
                 failure = None
+                try:
+                    root = dom.parse_html(html)
+                except Exception as exc:
+                    root, failure = dom.parse_html(None), f"parser: {type(exc).__name__}: {exc}"
                 for i, f in enumerate(feats):
                     try:
                         values[i].append(f.fn(root, url))

@@ -101,7 +101,7 @@ def links_in_allowed_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frontier_urls(spark: SparkSession, tables_dir: str, marker: str = "/product/") -> DataFrame:
     """Linked product URLs with no stored fetch, and how many pages link to each."""
-    links = _page_links(spark, tables_dir).filter(F.col("href").contains(marker))
+    links = _page_links(spark, tables_dir).filter(F.col("href").contains(marker) & F.col("abs").isNotNull())
     linked = links.select("page_id", drop_query_fragment(F.col("abs")).alias("url")).groupBy("url").agg(
         F.count_distinct("page_id").alias("referrers")
     )
@@ -229,7 +229,7 @@ def pages_until_empty(spark: SparkSession, tables_dir: str, last_page: int = 861
         F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 2).alias("n"),
     ).filter(F.col("base") != "")
     numbered = (
-        paged.join(cats, "base").select("category_url", F.col("n").cast("int").alias("page_no"), "page_id", "url", "status")
+        paged.join(cats, "base").select("category_url", F.col("n").try_cast("int").alias("page_no"), "page_id", "url", "status")
         .filter((F.col("page_no") >= 2) & (F.col("page_no") <= last_page))
         .unionByName(cats.join(latest.withColumnRenamed("url", "category_url"), "category_url").select(
             "category_url", F.lit(1).alias("page_no"), "page_id", F.col("category_url").alias("url"), "status"))
@@ -385,7 +385,7 @@ def listing_page_seeds(spark: SparkSession, tables_dir: str, last_page: int | No
     paged = latest.select(
         F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 1).alias("base"),
         F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 2).alias("n"),
-    ).filter(F.col("base") != "").groupBy("base").agg(F.max(F.col("n").cast("int")).alias("max_n"))
+    ).filter(F.col("base") != "").groupBy("base").agg(F.max(F.col("n").try_cast("int")).alias("max_n"))
     cats = latest.filter(url_path(F.col("url")).rlike(CATEGORY_PATH)).select(
         F.col("url").alias("category_url"), F.regexp_replace("url", "/$", "").alias("base")).distinct()
     cats = cats.join(paged, "base", "left").select(

@@ -277,7 +277,7 @@ def extract_jsonld_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFram
     elems = F.from_json(F.get_json_object("b", "$.itemListElement"), "array<struct<position:string,name:string>>")
     typed = F.transform(
         F.coalesce(elems, F.array().cast("array<struct<position:string,name:string>>")),
-        lambda e: F.struct(e["position"].cast("double").alias("pos"), e["name"].alias("name")),
+        lambda e: F.struct(e["position"].try_cast("double").alias("pos"), e["name"].alias("name")),
     )
     kept = F.transform(
         F.array_sort(F.filter(typed, lambda e: e["pos"] > 1), lambda a, b: F.signum(a["pos"] - b["pos"]).cast("int")),

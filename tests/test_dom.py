@@ -59,3 +59,10 @@ def test_card_image_takes_first_src_then_first_data_src():
             "<div class='product-card'><img src='' data-src=''></div>")
     cards = dp._cards(dom.parse_html(html), "https://shop.example.com/")
     assert [c["image"] for c in cards] == ["/real.jpg", "/lazy2.jpg", None]
+
+
+def test_unknown_sections_and_deep_nesting_keep_the_rest_of_the_page():
+    page = "<a href='1'>one</a><![foo[x]]><a href='2'>two</a>" + "<span>" * 3000 + "deep"
+    root = dom.parse_html(page)
+    assert root.text() == "one two deep"
+    assert dom.comments(root)

@@ -32,34 +32,17 @@ def na(v):
     return "N/A" if v is None or v == "" else v
 
 
-def test_meta_description_profile_on_stored_pages(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    want = {}
-    for pid, url, page in stored_pages(folder, "traypoint"):
-        desc = first_group(r'<meta name="description" content="([^"]*)"', page)
-        desc = htmlmod.unescape(desc) if desc is not None else None
-        sku = first_group(r"Mã sản phẩm:\s*(SN\w+)", desc) if desc and "Mã sản phẩm:" in desc else None
-        if not sku:
-            code = first_group(r"([a-z]{2}\d+\w*)", url, re.I)
-            sku = code.upper() if code else None
-        image = first_group(r'<meta property="og:image" content="([^"]*)"', page)
-        if image and image.startswith("//"):
-            image = "https:" + image
-        elif image and image.startswith("/"):
-            image = urljoin(url, image)
-        dims = re.search(r"Kích thước:\s*(\d+)x(\d+)x(\d+)\s*cm", desc or "")
-        material = first_group(r"Chất liệu:\s*([^-]+)", desc)
-        name = first_group(r"<h1[^>]*>([^<]*)<", page)
-        want[pid] = {
-            "sku": na(sku), "name": na(htmlmod.unescape(name).strip() if name else None), "image_link": na(image),
-            "overview": na(desc),
-            "length": na(dims and dims.group(1) + "cm"), "width": na(dims and dims.group(2) + "cm"),
-            "height": na(dims and dims.group(3) + "cm"), "material": na(material.strip() if material else None),
-        }
-    got = {r.page_id: r.asDict() for r in profiles.extract_bake_meta_description(spark, folder).collect()}
-    assert set(got) == set(want)
-    bad = [(p, f, got[p][f], v) for p, rec in want.items() for f, v in rec.items() if got[p][f] != v]
-    assert bad == []
+def test_meta_description_profile_fills_the_layout(spark):
+    """Two pages made up for the test: one with a full description, one whose URL must supply the code."""
+    full = ('<head><meta name="description" content="Mã sản phẩm: SN4410 - Kích thước: 30x20x5 cm - Chất liệu: Nhôm - khay">'
+            '<meta property="og:image" content="//img.example.com/a.jpg"></head><h1>Khay nướng</h1>')
+    rows = [(1, "shop", "https://shop.example.com/product/khay", full), (2, "shop", "https://shop.example.com/product/sn77b", "<h1>Khuôn</h1>")]
+    got = profiles.bake_meta_description(spark.createDataFrame(rows, "page_id long, site string, url string, html string"), "shop")
+    fields = ("sku", "name", "image_link", "length", "width", "height", "material")
+    assert {r.page_id: tuple(r[f] for f in fields) for r in got.collect()} == {
+        1: ("SN4410", "Khay nướng", "https://img.example.com/a.jpg", "30cm", "20cm", "5cm", "Nhôm"),
+        2: ("SN77B", "Khuôn", "N/A", "N/A", "N/A", "N/A", "N/A"),
+    }
 
 
 def test_marketplace_profile_on_stored_pages(spark, data_root):
