@@ -126,38 +126,36 @@ def _product_link_cards(root, url):
     return out
 
 
+def _in_table(el):
+    while el is not None and el.tag != "table":
+        el = el.parent
+    return el is not None
+
+
 def _spec_rows(root, url):
+    """Every table row in document order; rows of a nested table stand where it stands."""
     out = []
-    for table in root.iter():
-        if table.tag != "table":
+    for tr in root.iter():
+        if tr.tag != "tr" or not _in_table(tr):
             continue
-        for tr in table.iter():
-            if tr.tag != "tr":
-                continue
-            # rows of nested tables belong to those tables
-            owner = tr.parent
-            while owner is not None and owner.tag != "table":
-                owner = owner.parent
-            if owner is not table:
-                continue
-            cells = [c for c in tr.element_children() if c.tag in ("th", "td")]
-            ths = [c for c in cells if c.tag == "th"]
-            tds = [c for c in cells if c.tag == "td"]
-            if ths:
-                label_el, value_el = ths[0], (tds[0] if tds else None)
-            else:
-                label_el, value_el = (tds[0] if tds else None), (tds[1] if len(tds) > 1 else None)
-            out.append(
-                {
-                    "ncells": len(cells),
-                    "has_th": bool(ths),
-                    "label": label_el.text() if label_el is not None else None,
-                    "value": value_el.text() if value_el is not None else None,
-                    "label_own": label_el.own_text() if label_el is not None else None,
-                    "value_own": value_el.own_text() if value_el is not None else None,
-                    "last": cells[-1].text() if cells else None,
-                }
-            )
+        cells = [c for c in tr.element_children() if c.tag in ("th", "td")]
+        ths = [c for c in cells if c.tag == "th"]
+        tds = [c for c in cells if c.tag == "td"]
+        if ths:
+            label_el, value_el = ths[0], (tds[0] if tds else None)
+        else:
+            label_el, value_el = (tds[0] if tds else None), (tds[1] if len(tds) > 1 else None)
+        out.append(
+            {
+                "ncells": len(cells),
+                "has_th": bool(ths),
+                "label": label_el.text() if label_el is not None else None,
+                "value": value_el.text() if value_el is not None else None,
+                "label_own": label_el.own_text() if label_el is not None else None,
+                "value_own": value_el.own_text() if value_el is not None else None,
+                "last": cells[-1].text() if cells else None,
+            }
+        )
     return out
 
 
@@ -192,9 +190,18 @@ def _th_next(root, url):
     return out
 
 
+def numbers_as_text(body: str) -> str:
+    """A JSON document with its numbers as strings, written as they were; text that isn't JSON as it is."""
+    try:
+        return json.dumps(json.loads(body, parse_float=str, parse_int=str), ensure_ascii=False)
+    except (ValueError, RecursionError):
+        return body
+
+
 def _ldjson(root, url):
+    """JSON-LD blocks; Spark's JSON functions would rewrite numbers such as 24.50, so they become text."""
     return [
-        "".join(el.own_texts())
+        numbers_as_text("".join(el.own_texts()))
         for el in root.iter()
         if el.tag == "script" and (el.attrs.get("type") or "").strip().lower() == "application/ld+json"
     ]
@@ -448,35 +455,17 @@ def slices(batches):
             yield whole.slice(start, SLICE_ROWS)
 
 
-# Inputs smaller than this many bytes per core are spread before the Python stage.
-SPREAD_BYTES_PER_CORE = 128 * 1024 * 1024
+# Session setting: how many tasks parse pages. Unset, each input split is one task and no page moves.
+PARSE_TASKS = "spark.shelfwise.parseTasks"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one input partition per core when the input is small.
+    """The input as it is split, or over as many tasks as the session's ``PARSE_TASKS`` asks for.
 
-    A large page table arrives in many file splits and is left alone.  An
-    input read from fewer files than cores, holding under 128 MB per core,
-    may sit in a single split (one Parquet row group), which would parse every
-    page in one task; it is spread round-robin first.  The decision uses only
-    the input file list and sizes, so nothing is executed to make it.
+    Set it for a table that lies in fewer row groups than there are cores.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    if total > cores * SPREAD_BYTES_PER_CORE:
-        return df
-    return df.repartition(cores)
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df
 
 
 def dom_pass(

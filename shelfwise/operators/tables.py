@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfwise.operators.links import cut_lineage
+
 
 def positions(df: DataFrame, order_col: str, name: str = "pos", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order_col`` order, computed in parallel.
 
     Rows are range-partitioned on the order column; each partition numbers its
     own rows, and a prefix sum over the per-partition counts (one small row per
-    partition) shifts them.  No task ever sees the whole table.
+    partition) shifts them.  No task ever sees the whole table.  The ranges are
+    sampled, so the ranged rows are written once and counted and numbered from
+    that copy.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parted = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
+    parted = cut_lineage(df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()), "ranged")
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_base")

@@ -126,10 +126,10 @@ def carry_listing_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     # the name comes from the latest fetch of each product page, when that fetch is a status-200 page
     fetches = _web(spark, tables_dir, "page_id", "url", "status", "fetched_at")
     latest = latest_page_ids(fetches)
-    products = html_pages(_web(spark, tables_dir, "page_id", "url", "html", "status")).join(
-        latest.select("page_id"), "page_id", "left_semi"
-    ).join(first.select(F.col("product_url").alias("url")), "url", "left_semi")
-    h1 = dom_pass(products, ["h1"], keep=("page_id", "url"))
+    # parsed where they lie; only the short names are joined
+    products = html_pages(_web(spark, tables_dir, "page_id", "url", "html", "status")).filter(
+        F.col("url").contains("/product/"))
+    h1 = dom_pass(products, ["h1"], keep=("page_id", "url")).join(latest.select("page_id"), "page_id", "left_semi")
     # rows only for product URLs with at least one status-200 fetch
     stored_ok = fetches.filter(F.col("status") == 200).select(F.col("url").alias("product_url")).distinct()
     return (
@@ -250,8 +250,9 @@ def resolve_landing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = _latest(spark, tables_dir)
     searches = html_pages(_web(spark, tables_dir, "page_id", "url", "final_url", "html", "status")).filter(
         F.col("url").contains("/search?")
-    ).join(latest.select("page_id"), "page_id", "left_semi")
-    feats = dom_pass(searches, ["has_wp_image", "search_target"], keep=("page_id", "url", "final_url"))
+    )
+    feats = dom_pass(searches, ["has_wp_image", "search_target"], keep=("page_id", "url", "final_url")).join(
+        latest.select("page_id"), "page_id", "left_semi")
     landed = F.coalesce(~F.col("final_url").contains("search") & F.col("has_wp_image"), F.lit(False))
     target = F.when(landed, F.col("final_url")).otherwise(F.col("search_target"))
     resolved = feats.select(F.col("url").alias("search_url"), target.alias("landing_url"), landed.alias("landed")).filter(

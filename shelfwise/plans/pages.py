@@ -10,12 +10,14 @@ Per-page work never shuffles; only cross-page dedup or joins do.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfwise.functions.text import py_strip
-from shelfwise.operators.dom_pass import dom_pass
-from shelfwise.session import work_dir
+from shelfwise.operators.dom_pass import dom_pass, numbers_as_text
+from shelfwise.session import ship_package, work_dir
 from shelfwise.sources.tables import html_pages, is_json_body, read_table
 
 
@@ -307,21 +309,28 @@ def extract_html_breadcrumbs(spark: SparkSession, tables_dir: str, home_words=("
 DATALAYER = r"(?s)var dlObjects=\[(.*?)\];"
 
 
+@F.arrow_udf(StringType())
+def _numbers_as_text(docs: pa.Array) -> pa.Array:
+    return pa.array([None if d is None else numbers_as_text(d) for d in docs.to_pylist()], pa.string())
+
+
+def datalayer_product(text: Column) -> Column:
+    """The first product of the data-layer variable in ``text``, as JSON text with its numbers as strings."""
+    arr = F.when(text.rlike(DATALAYER), F.concat(F.lit("["), F.regexp_extract(text, DATALAYER, 1), F.lit("]")))
+    arr = _numbers_as_text(arr)
+    items = F.when(F.try_parse_json(arr).isNotNull(), F.from_json(arr, "array<string>"))
+    products = F.transform(items, lambda i: F.get_json_object(i, "$.ecommerce.detail.products[0]"))
+    return F.try_element_at(F.filter(products, lambda p: p.isNotNull()), F.lit(1))
+
+
 def extract_datalayer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product id, stock text, price and category from the dlObjects script variable.
 
-    Pure built-in expressions: the array body is cut out with a regular
-    expression and parsed with ``from_json``; no DOM pass is needed.
+    The array body is cut out with a regular expression, so no page is parsed.
     """
+    ship_package(spark)
     pages = html_pages(_pages(spark, tables_dir)).filter(F.col("html").contains("var dlObjects=["))
-    body = F.regexp_extract("html", DATALAYER, 1)
-    arr = F.concat(F.lit("["), body, F.lit("]"))
-    items = F.when(F.col("html").rlike(DATALAYER) & F.try_parse_json(arr).isNotNull(), F.from_json(arr, "array<string>"))
-    detail = F.try_element_at(
-        F.filter(items, lambda i: F.get_json_object(i, "$.ecommerce.detail.products[0]").isNotNull()), F.lit(1)
-    )
-    prod = F.get_json_object(detail, "$.ecommerce.detail.products[0]")
-    out = pages.select("page_id", prod.alias("p")).filter(F.col("p").isNotNull())
+    out = pages.select("page_id", datalayer_product(F.col("html")).alias("p")).filter(F.col("p").isNotNull())
     def g(k):
         return F.get_json_object("p", f"$.{k}")
 

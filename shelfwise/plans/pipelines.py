@@ -2,10 +2,9 @@
 
 The stored crawl is replayed as joins.  Product URLs are discovered from
 the links of each shop's listing pages; each URL's latest successful fetch
-is selected from three narrow columns, and only those pages are copied once
-into a work table partitioned by shop.  Every shop's profile then reads its
-own partition (partition pruning), so the page table is scanned once no
-matter how many shops there are.  Extracted records take the place of
+is selected from narrow columns.  Every shop's profile reads the shop's
+product pages where they lie, and only its short records are joined to the
+selected ids, so page bodies are never shuffled or copied.  Extracted records take the place of
 feed rows: priority comes from the feed manifest and row order from the
 page, and the enrichment steps are the same ones the stored feeds use.
 """
@@ -40,6 +39,8 @@ FEED_PROFILES = {
     "servestock": "ware_compare_grid",
     "cuphouse": "ware_vendor_category",
 }
+# The profile for every other shop of a family.
+FAMILY_PROFILES = {"bakeware": "bake_shop_table", "tableware": "ware_basic"}
 # Shops whose products come from stored search API payloads rather than product pages.
 API_SHOPS = ("bakemart",)
 
@@ -84,14 +85,11 @@ def latest_ok_pages(spark: SparkSession, tables_dir: str, sites, marker: str = "
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
 
 
-def discovered_product_pages(spark: SparkSession, tables_dir: str, sites) -> DataFrame:
-    """The latest stored fetch of every discovered product page, copied once, partitioned by shop."""
+def discovered_ids(spark: SparkSession, tables_dir: str, sites) -> DataFrame:
+    """``page_id`` of the latest stored fetch of every discovered product page, written once."""
     pages = read_table(spark, tables_dir, "web_pages").select(
         "page_id", "site", "url", "status", "fetched_at", "html").filter(F.col("site").isin(list(sites)))
-    picked = pages.join(discover_product_pages(pages), "page_id", "left_semi")
-    path = work_dir(spark, "product_pages")
-    picked.select("page_id", "site", "url", "html").write.mode("overwrite").partitionBy("site").parquet(path)
-    return spark.read.parquet(path)
+    return files_to_table(spark, discover_product_pages(pages), "discovered_pages")
 
 
 def build_catalog(pages: DataFrame, profile: str, source: str | None = None) -> DataFrame:
@@ -103,13 +101,15 @@ def build_catalog(pages: DataFrame, profile: str, source: str | None = None) ->
     """
     spark = pages.sparkSession
     prof = profiles.PROFILES[profile]
-    chosen = pages.join(discover_product_pages(pages), "page_id", "left_semi").select("page_id", "site", "url", "html")
+    products = pages.filter((F.col("status") == 200) & F.col("url").contains("/product/")).select(
+        "page_id", "site", "url", "html")
     args = []
     if prof.needs_source:
         args.append(source or "")
     if prof.needs_cards:
         args.append(profiles.listing_cards(pages.select("page_id", "url", "status", "html", "fetched_at")))
-    return profiles.split_rejects(spark, prof.fn(chosen, *args), profile)
+    records = profiles.split_rejects(spark, prof.fn(products, *args), profile)
+    return records.join(discover_product_pages(pages), "page_id", "left_semi")
 
 
 def _manifest(spark, tables_dir):
@@ -129,10 +129,9 @@ def _feed_rows(recs: DataFrame, feed: ops.FeedInfo, order_cols) -> DataFrame:
 def extracted_feeds(spark: SparkSession, tables_dir: str, family: str | None = None) -> DataFrame:
     """Every shop's discovered product pages extracted by its profile, stacked by column name."""
     manifest = _manifest(spark, tables_dir)
-    shops = [f for f in manifest if (family is None or f.family == family)
-             and (f.feed_name in FEED_PROFILES or f.feed_name in API_SHOPS)]
-    page_shops = [f.feed_name for f in shops if f.feed_name in FEED_PROFILES]
-    pages = discovered_product_pages(spark, tables_dir, page_shops) if page_shops else None
+    shops = [f for f in manifest if f.host and (family is None or f.family == family)]
+    page_shops = [f.feed_name for f in shops if f.feed_name not in API_SHOPS]
+    chosen = discovered_ids(spark, tables_dir, page_shops) if page_shops else None
     parts = []
     for f in shops:
         if f.feed_name in API_SHOPS:
@@ -141,9 +140,8 @@ def extracted_feeds(spark: SparkSession, tables_dir: str, family: str | None = N
                                               F.col("pos")]))
         else:
             source = f.host[4:] if (f.host or "").startswith("www.") else (f.host or f.feed_name)
-            recs = profiles.run_profile(spark, tables_dir, FEED_PROFILES[f.feed_name],
-                                        pages=pages.filter(F.col("site") == f.feed_name), sites=[f.feed_name],
-                                        source=source)
+            recs = profiles.run_profile(spark, tables_dir, FEED_PROFILES.get(f.feed_name, FAMILY_PROFILES[f.family]), sites=[f.feed_name], source=source)
+            recs = recs.join(chosen, "page_id", "left_semi")
             parts.append(_feed_rows(recs, f, [F.col("page_id"), F.lit(0).alias("pos")]))
     return union_by_name(parts)
 
@@ -162,11 +160,12 @@ def catalog_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- bakeware: crawl, search the gaps, enrich ---------------------------------------------------------
-def crawl_search_enrich_bakeware(spark: SparkSession, tables_dir: str, n: int = 120,
+def crawl_search_enrich_bakeware(spark: SparkSession, tables_dir: str, n: int | None = None,
                                  out_path: str | None = None) -> DataFrame:
     """Extract the bakeware shops, stack them as feeds, search the keys none carries, then
     fill the bakeware master from the ranked feeds and report the match rate.
 
+    All missing keys are searched, since the answers are stored pages; ``n`` sets a limit.
     Returns the enriched master with a ``matched`` flag per row.
     """
     feeds = extracted_feeds(spark, tables_dir, "bakeware")
@@ -225,9 +224,8 @@ def one_site_item_catalog(spark: SparkSession, tables_dir: str, site: str = "ser
                           profile: str = "item_datalayer", out_dir: str | None = None) -> DataFrame:
     """One shop's categories, paginated listings and product pages to the 18-column inventory
     catalog, saved as a workbook; returns the catalog rows."""
-    pages = discovered_product_pages(spark, tables_dir, [site])
-    recs = profiles.run_profile(spark, tables_dir, profile, pages=pages, sites=[site])
-    rows = recs
+    recs = profiles.run_profile(spark, tables_dir, profile, sites=[site])
+    rows = recs.join(discovered_ids(spark, tables_dir, [site]), "page_id", "left_semi")
     path = out_dir or work_dir(spark, f"{site}_catalog")
     book = rows.withColumn("workbook", F.lit(site))
     manifest = files.write_group_workbooks(book, path, "workbook", "page_id", columns=profiles.ITEM18)
@@ -253,8 +251,7 @@ SOURCE_COLUMNS = [
 def _source_values(spark: SparkSession, tables_dir: str, site: str, profile: str, cols: dict) -> DataFrame:
     """One row per part number the shop's latest product page answers: the owned values."""
     latest = latest_ok_pages(spark, tables_dir, [site])
-    pages = profiles.product_pages(spark, tables_dir, [site]).join(latest.select("page_id"), "page_id", "left_semi")
-    recs = profiles.run_profile(spark, tables_dir, profile, pages=pages, sites=[site])
+    recs = profiles.run_profile(spark, tables_dir, profile, sites=[site]).join(latest.select("page_id"), "page_id", "left_semi")
     slug = F.upper(F.regexp_extract(F.col("product_url"), profiles.PRODUCT_SLUG, 1))
 
     def value(f):
@@ -310,7 +307,7 @@ def extract_ware_category_sample(spark: SparkSession, tables_dir: str, sites=SAM
     the attributes named by header cells (height, capacity, colour, material, shape, diameter, features)."""
     firsts = first_product_per_category(spark, tables_dir, sites)
     latest = latest_ok_pages(spark, tables_dir, sites).join(firsts, ["site", "key"])
-    pages = profiles.product_pages(spark, tables_dir, sites).join(latest.select("page_id", "category"), "page_id")
+    pages = profiles.product_pages(spark, tables_dir, sites)
     S = profiles.S
     feats = dom_pass(pages, [
         profiles.SPAN_SKU, profiles.OG_IMAGE, profiles.META_DESC, "ldjson", "th_next",
@@ -318,7 +315,7 @@ def extract_ware_category_sample(spark: SparkSession, tables_dir: str, sites=SAM
         profiles.pick("ids", (S("div", classes=("item-ids",)),), "text", mode="first"),
         profiles.pick("description", (S("div", classes=("description",)),), "text", mode="first"),
         profiles.pick("overview_items", (S("div", id="overview"), S("li")), "text", mode="all"),
-    ], keep=("page_id", "site", "url", "category"), errors=True)
+    ], keep=("page_id", "site", "url"), errors=True).join(latest.select("page_id", "category"), "page_id")
     p = profiles.jsonld_product(F.col("ldjson"))
     pairs = F.col("th_next")
 

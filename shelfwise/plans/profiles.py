@@ -27,7 +27,7 @@ from shelfwise.functions import dom
 from shelfwise.functions.measures import CAPACITY, DIMS_CM, DIMS_VI, NUMBER_CM
 from shelfwise.functions.text import collapse_ws, csv_safe, normalize_image, py_strip, truncate_text, warranty_phrase
 from shelfwise.operators.dom_pass import dom_pass, pick
-from shelfwise.plans.pages import jsonld_items, last_of_type, last_wins
+from shelfwise.plans.pages import datalayer_product, jsonld_items, last_of_type, last_wins
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import html_pages, read_table
 
@@ -116,10 +116,6 @@ TABLE_AND_LIST_LABELS = {
 # Text marking a product as unavailable, matched in lower case.
 UNAVAILABLE_TEXT = ["unavailable", "out of stock", "discontinued"]
 
-# Known brands named in product titles (the group of an inventory item).
-KNOWN_BRANDS = ["Sanneng", "Silikomart", "Steelite", "Utopia"]
-
-
 # -- shared expressions ---------------------------------------------------------------------------
 def na(c: Column) -> Column:
     """Missing or empty becomes the text N/A."""
@@ -635,46 +631,58 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     ).groupBy("product_url").agg(F.min_by("v", "o").alias("card"))
 
 
-def ware_popup_card(pages: DataFrame, cards: DataFrame | None = None) -> DataFrame:
-    """Code and overview are the first two info values; the listing card fills a missing name or code;
-    missing measures are read from the title, loosely."""
+# The popup that holds a product's values; pages have other popups, such as notices.
+POPUP = S(classes=("popup",), attrs=(("data-key", "=", "productCard"),))
+INFO = S("div", classes=("info-details",))
+
+
+def grid_cards(pages: DataFrame) -> DataFrame:
+    """Per product URL, name and code of the first listing card that links to it."""
+    entry = S("a", classes=("product-entry-grid",))
+    features = [pick("hrefs", (entry,), "attr:href", mode="all", resolve_url=True),
+                pick("names", (entry, S(classes=("product-entry-name",))), "text", mode="all"),
+                pick("codes", (entry, S(classes=("product-entry-code",))), "text", mode="all")]
+    listings = html_pages(pages).filter(~F.col("url").contains("/product/"))
+    cards = dom_pass(listings, features, keep=("page_id", "fetched_at"))
+    # names and codes belong to the cards by position, so a page on which a card lacks one gives none
+    whole = (F.size("hrefs") == F.size("names")) & (F.size("hrefs") == F.size("codes"))
+    cards = cards.filter(whole).select("page_id", "fetched_at", F.posexplode(F.arrays_zip("hrefs", "names", "codes")).alias("pos", "c"))
+    return cards.groupBy(F.col("c.hrefs").alias("product_url")).agg(F.min_by(
+        F.struct(py_strip(F.col("c.names")).alias("name"), py_strip(F.col("c.codes")).alias("code")),
+        F.struct("fetched_at", "page_id", "pos")).alias("card"))
+
+
+def ware_popup_card(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """Code and overview are the product popup's first and second value; a missing name or code comes
+    from the listing card, and missing measures are read from the title, loosely."""
+    pair = (POPUP, S(classes=("info-col1",)), S("div", child=True))
     feats = extract(pages, [
-        pick("title_text", (S("h1"),), "text", mode="first"), OG_IMAGE,
-        pick("mfr_text", (S("p", classes=("mfr",)),), "text", mode="first"),
-        pick("overview_items", (S("div", id="overview"), S("li")), "text", mode="all"),
-        "rows",
+        pick("title_text", (POPUP, INFO, S(classes=("info-title",)))),
+        pick("values", (POPUP, INFO, S(classes=("info-value",), child=True)), "own", mode="all"),
+        pick("image", (POPUP, S("img", classes=("info-image-inner",))), "attr:src", resolve_url=True),
+        pick("keys", (*pair, S("span", classes=("info-key",))), "text", mode="all"),
+        pick("key_values", (*pair, S("span", classes=("info-value",))), "text", mode="all"),
     ])
-    if cards is not None:
-        feats = feats.withColumn("_u", F.substring_index("url", "?", 1)).join(
-            cards.withColumnRenamed("product_url", "_u"), "_u", "left").drop("_u")
-    else:
-        feats = feats.withColumn("card", F.lit(None).cast(
-            "struct<category:string,card_title:string,image:string>"))
-    title = py_strip(F.col("title_text"))
-    listing_code = F.when(F.col("card").isNotNull(), F.upper(nonempty(F.regexp_extract("url", PRODUCT_SLUG, 1))))
-    code = F.coalesce(nonempty(group(F.col("mfr_text"), LABELED_CODE)), listing_code)
-    info_overview = F.array_join(F.col("overview_items"), " | ")
-    kv = F.col("kv")
-    length, width, height = lookup(kv, ["length"]), lookup(kv, ["width"]), lookup(kv, ["height"])
-    diameter, volume = lookup(kv, ["diameter"]), lookup(kv, ["volume"])
+    feats = feats.join(cards.withColumnRenamed("product_url", "url"), "url", "left")
+    stated = F.filter(F.transform("values", py_strip), lambda v: v != "")
+    labels = F.arrays_zip(F.col("keys").alias("keys"), F.col("key_values").alias("key_values"))
+    pairs = F.transform(labels, lambda p: F.struct(
+        F.lower(py_strip(p["keys"])).alias("label"), nonempty(py_strip(p["key_values"])).alias("value")))
+    feats = feats.withColumn("stated", stated).withColumn("kv", spec_map_of(pairs, lower=True))
+    kv, title = F.col("kv"), nonempty(py_strip(F.col("title_text")))
+    code = F.coalesce(F.get("stated", 0), F.col("card.code"))
     dims = dims_from_text(title)
-    any_dim_missing = missing(length) | missing(width) | missing(height)
     values = {
-        "name": first_nonempty(title, F.col("card.card_title")), "item_sku": code, "manufacturer": code,
-        "image_link": first_nonempty(F.col("og_image"), F.col("card.image")),
-        "overview": nonempty(info_overview),
-        "material": lookup(kv, ["material"]), "color": lookup(kv, ["colour", "color"]),
-        "pattern": lookup(kv, ["pattern"]),
-        "length": F.when(any_dim_missing & missing(length), dims["length"]).otherwise(length),
-        "width": F.when(any_dim_missing & missing(width), dims["width"]).otherwise(width),
-        "height": F.when(any_dim_missing & missing(height), dims["height"]).otherwise(height),
-        "diameter": F.when(missing(diameter), diameter_in(title)).otherwise(diameter),
-        "volume_capacity": F.when(missing(volume), group(title, LOOSE_VOLUME)).otherwise(volume),
+        "name": F.coalesce(title, F.col("card.name")), "item_sku": code, "manufacturer": code,
+        "image_link": F.col("image"), "overview": F.get("stated", 1),
+        "material": lookup(kv, ["material"]), "color": lookup(kv, ["colour", "color"]), "pattern": lookup(kv, ["pattern"]),
+        **{c: F.coalesce(lookup(kv, [c]), dims[c]) for c in ("length", "width", "height")},
+        "diameter": F.coalesce(lookup(kv, ["diameter"]), diameter_in(title)),
+        "volume_capacity": F.coalesce(lookup(kv, ["volume"]), group(title, LOOSE_VOLUME)),
         "upc_barcode": lookup(kv, ["outer barcode", "barcode"]), "ean_code": lookup(kv, ["ean code", "ean"]),
         "product_url": F.col("url"),
     }
-    kv_col = spec_map_of(header_text_pairs(F.col("rows")), lower=True)
-    return conform(feats.withColumn("kv", kv_col), WARE21, values, keys=("page_id", "error"))
+    return conform(feats, WARE21, values, keys=("page_id", "error"))
 
 
 # Identifier block labels: item number up to the manufacturer label or a pipe, then the catalog number.
@@ -806,7 +814,7 @@ def ware_storefront(pages: DataFrame) -> DataFrame:
 
 
 # -- inventory-item profiles -------------------------------------------------------------------------
-def brand_of(name: Column, brands=KNOWN_BRANDS) -> Column:
+def brand_of(name: Column, brands=()) -> Column:
     """The known brand the name contains, else the name's first word."""
     expr = None
     for b in brands:
@@ -1025,13 +1033,11 @@ def stock_status_of(pages: DataFrame, dialects: dict = STOCK_DIALECTS) -> DataFr
     dialect = F.coalesce(*[F.when(F.col("site") == s, F.lit(d)) for s, d in dialects.items()])
     p = jsonld_product(F.col("ldjson"))
     av = ld_availability(p)
-    body = group(F.array_join(F.col("scripts"), "\n"), DATALAYER)
-    arr = F.concat(F.lit("["), body, F.lit("]"))
-    dim4 = jget(F.get(F.when(F.try_parse_json(arr).isNotNull(), F.from_json(arr, "array<string>")), 0),
-                "$.ecommerce.detail.products[0].dimension4")
+    feats = feats.withColumn("dl", datalayer_product(F.array_join("scripts", "\n")))
+    dim4, has_item = jget(F.col("dl"), "$.dimension4"), nonempty(jget(F.col("dl"), "$.id")).isNotNull()
     st = (F.when(dialect == "strong", stock_by_strong(av, jget(p, "$.offers.inventoryLevel.value"), F.col("stock_strong")))
           .when(dialect == "jsonld", stock_by_jsonld(av, F.col("body_text")))
-          .when(dialect == "datalayer", stock_by_datalayer(dim4, av, F.col("meta_av"), F.lit(True)))
+          .when(dialect == "datalayer", stock_by_datalayer(dim4, av, F.col("meta_av"), has_item))
           .when(dialect == "element", stock_by_element(F.col("stock_text"))))
     return feats.select(
         "page_id", "site", dialect.alias("dialect"),
@@ -1064,7 +1070,6 @@ PROFILES = {
     "ware_attribute_text": Profile(ware_attribute_text, "WARE21", ("dishhall",)),
     "ware_header_joined": Profile(ware_header_joined, "WARE21", ("platewise",)),
     "ware_table_and_list": Profile(ware_table_and_list, "WARE21", ("dishhall",)),
-    "ware_popup_card": Profile(ware_popup_card, "WARE21", ("cuphouse",), needs_cards=True),
     "ware_compare_grid": Profile(ware_compare_grid, "WARE21", ("servestock",)),
     "ware_vendor_category": Profile(ware_vendor_category, "VENDOR15", ("cuphouse",), needs_cards=True),
     "ware_search_result": Profile(ware_search_result, "WARE21", ("cuphouse",)),
@@ -1117,7 +1122,15 @@ extract_ware_header_first = _job("ware_header_first")
 extract_ware_attribute_text = _job("ware_attribute_text")
 extract_ware_header_joined = _job("ware_header_joined")
 extract_ware_table_and_list = _job("ware_table_and_list")
-extract_ware_popup_card = _job("ware_popup_card")
+
+
+def extract_ware_popup_card(spark: SparkSession, tables_dir: str, site: str = "glassden") -> DataFrame:
+    """Records of a shop that shows its products in popups, from its stored pages."""
+    pages = read_table(spark, tables_dir, "shop_pages").filter(F.col("site") == site)
+    products = pages.filter((F.col("status") == 200) & F.col("url").contains("/product/")).select("page_id", "site", "url", "html")
+    return split_rejects(spark, ware_popup_card(products, grid_cards(pages)), "ware_popup_card")
+
+
 extract_ware_compare_grid = _job("ware_compare_grid")
 extract_ware_vendor_category = _job("ware_vendor_category")
 extract_ware_search_result = _job("ware_search_result")
@@ -1130,8 +1143,7 @@ def extract_item_price_list(spark: SparkSession, tables_dir: str, out_dir: str |
 
     records = run_profile(spark, tables_dir, "item_price_list")
     path = out_dir or work_dir(spark, "price_list")
-    # rows in page order: the sort is distributed and the single output file keeps its order
-    files.write_quoted_csv(records.orderBy("page_id").select(*[F.col(f"`{c}`") for c in PRICE3]), path)
+    files.write_quoted_csv(records, path, order=["page_id"], columns=PRICE3)
     log.info("price list saved in %s", path)
     return records
 extract_item_jsonld = _job("item_jsonld")

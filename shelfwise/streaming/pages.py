@@ -20,17 +20,18 @@ from shelfwise.operators.dom_pass import dom_pass
 from shelfwise.plans.pages import drop_query_fragment
 from shelfwise.plans.refresh import DISHHALL_PRODUCT_URL, apply_refresh, header_specs, og_image
 from shelfwise.session import work_dir
-from shelfwise.sources.tables import is_json_body, read_table
+from shelfwise.sources.tables import read_table
 
 
-def page_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+# Page files read in one micro-batch.
+FILES_PER_BATCH = 1000
+
+
+def page_stream(spark: SparkSession, tables_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """``web_pages`` read as a stream of files (schema taken from the stored table)."""
     files = f"{tables_dir.rstrip('/')}/web_pages*.parquet"
     schema = spark.read.parquet(files).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(files)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(files)
 
 
 def _batch_writer(out_dir: str):
@@ -40,12 +41,8 @@ def _batch_writer(out_dir: str):
     return write
 
 
-def _run(query_df: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
-    writer = (
-        query_df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(out_dir))
-    )
+def _run(query_df: DataFrame, write, checkpoint: str, once: bool = True):
+    writer = query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     q = writer.trigger(availableNow=True).start() if once else writer.start()
     q.awaitTermination()
     return q
@@ -54,7 +51,7 @@ def _run(query_df: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
 # -- first links -----------------------------------------------------------------------
 def first_link_updates(pages: DataFrame, marker: str = "/product/") -> DataFrame:
     """Per resolved product URL, the earliest (fetched_at, page_id) linking to it."""
-    ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull() & ~is_json_body(F.col("html")))
+    ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
     links = dom_pass(ok, ["links"], keep=("page_id", "url", "fetched_at"))
     found = links.select("page_id", "fetched_at", F.explode("links").alias("l")).filter(F.col("l.href").contains(marker))
     return found.groupBy(drop_query_fragment(F.col("l.abs")).alias("product_url")).agg(
@@ -62,11 +59,34 @@ def first_link_updates(pages: DataFrame, marker: str = "/product/") -> DataFrame
     )
 
 
+def _new_url_writer(base: str):
+    """Write a batch's changed URLs under ``batches`` and those that no earlier batch wrote under ``new_urls``.
+
+    A replayed batch compares itself only with the batches before it and
+    rewrites its own folders, so it neither loses nor repeats a URL.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{base}/batches/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        new = spark.read.schema(batch.schema).parquet(folder)
+        if batch_id:
+            earlier = spark.read.schema("product_url string, batch bigint").parquet(f"{base}/new_urls")
+            new = new.join(earlier.filter(F.col("batch") < batch_id), "product_url", "left_anti")
+        new.write.mode("overwrite").parquet(f"{base}/new_urls/batch={batch_id}")
+
+    return write
+
+
 def new_product_links_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             max_files: int | None = None) -> DataFrame:
-    """Each product URL once, with the first stored page that links to it, read as a stream."""
+                             max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Each product URL once, with the first stored page that links to it, read as a stream.
+
+    ``new_urls`` in the output folder receives each URL once, as it arrives.  A
+    page that was fetched earlier may still arrive later, so the earliest page
+    of each URL is kept apart, in ``batches``, and returned.
+    """
     base = out_dir or work_dir(spark, "new_links_stream")
-    _run(first_link_updates(page_stream(spark, tables_dir, max_files)), f"{base}/batches", f"{base}/checkpoint")
+    _run(first_link_updates(page_stream(spark, tables_dir, max_files)), _new_url_writer(base), f"{base}/checkpoint")
     return first_links_table(spark, f"{base}/batches")
 
 
@@ -106,10 +126,10 @@ def latest_pages_table(spark: SparkSession, batches_dir: str) -> DataFrame:
 
 
 def resumable_refresh_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             max_files: int | None = None) -> DataFrame:
+                             max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Refresh the tableware master from product pages read as a stream, resumable by checkpoint."""
     base = out_dir or work_dir(spark, "refresh_stream")
-    _run(latest_page_updates(page_stream(spark, tables_dir, max_files)), f"{base}/batches", f"{base}/checkpoint")
+    _run(latest_page_updates(page_stream(spark, tables_dir, max_files)), _batch_writer(f"{base}/batches"), f"{base}/checkpoint")
     master = read_table(spark, tables_dir, "ware_master")
     out = apply_refresh(master, latest_pages_table(spark, f"{base}/batches"))
     out.write.mode("overwrite").parquet(f"{base}/refreshed")

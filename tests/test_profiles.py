@@ -131,7 +131,7 @@ def test_loose_measures_from_titles(spark):
 
 def test_discovery_takes_latest_fetch_of_linked_pages(spark, table_dir):
     d = shop_tables(spark, table_dir)
-    found = pipelines.discovered_product_pages(spark, d, ["ovenmark"])
+    found = pipelines.discovered_ids(spark, d, ["ovenmark"])
     # sn102 is linked with a query string; sn101 has two fetches, the later one wins; sn103 failed
     assert sorted(r.page_id for r in found.collect()) == [1, 2]
 
