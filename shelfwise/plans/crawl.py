@@ -18,7 +18,8 @@ from shelfwise.functions.text import py_strip
 from shelfwise.operators import feeds as feed_ops
 from shelfwise.operators.dom_pass import dom_pass, json_profile_pass, probe_feature
 from shelfwise.operators.links import breadth_first, cut_lineage, follow_chain
-from shelfwise.plans.pages import drop_query, drop_query_fragment, page_links_table, url_host, url_path
+from shelfwise.operators.tables import union_by_name
+from shelfwise.plans.pages import drop_query, drop_query_fragment, lower_host, page_links_table, url_host, url_path
 from shelfwise.sources.tables import html_pages, is_json_body, latest_page_ids, read_table
 
 # Category listing paths: /c/NAME, optionally with a trailing slash.
@@ -245,6 +246,39 @@ def pages_until_empty(spark: SparkSession, tables_dir: str, last_page: int = 861
     )
 
 
+# How the shops link their listings, where it isn't by next-page links.
+LISTING_RULES = {"ovenmark": "numbered", "traypoint": "numbered", "pastryloft": "numbered", "cuphouse": "categories"}
+
+
+def discover_product_pages(spark: SparkSession, tables_dir: str, rules: dict = LISTING_RULES) -> DataFrame:
+    """Every shop's product URLs, found on the listing pages that its way of linking leads to.
+
+    ``listings`` counts the listing URLs that link to a product, ``stored``
+    says whether a good fetch of it exists.
+    """
+    shops = [f.feed_name for f in feed_ops.read_manifest(read_table(spark, tables_dir, "feed_sources")) if f.host]
+    reached = {
+        "numbered": pages_until_empty(spark, tables_dir),
+        "categories": category_closure(spark, tables_dir).filter("kind = 'category'"),
+        "next": follow_next_links(spark, tables_dir),
+    }
+    listings = union_by_name([df.select("url", F.lit(rule).alias("rule")).distinct() for rule, df in reached.items()])
+    rule_of = F.coalesce(*[F.when(F.col("site") == s, F.lit(r)) for s, r in rules.items()], F.lit("next"))
+    pages = _web(spark, tables_dir, "page_id", "site", "url", "status", "fetched_at").filter(F.col("site").isin(shops))
+    latest = pages.groupBy("site", "url").agg(
+        F.max_by(F.struct("page_id", "status"), F.struct("fetched_at", "page_id")).alias("last"))
+    latest = latest.filter("last.status = 200").select("site", "url", "last.page_id", rule_of.alias("rule"))
+    listings = latest.join(listings, ["url", "rule"]).select("site", "page_id", F.col("url").alias("listing"))
+
+    links = _page_links(spark, tables_dir, keep=("page_id",)).filter(F.col("href").contains("/product/") & F.col("abs").isNotNull())
+    found = links.select("page_id", lower_host(drop_query_fragment(F.col("abs"))).alias("product_url")).join(listings, "page_id")
+    found = found.groupBy("site", "product_url").agg(F.count_distinct("listing").alias("listings"))
+    stored = _web(spark, tables_dir, "url", "status").filter("status = 200").select(
+        lower_host(drop_query_fragment(F.col("url"))).alias("product_url")).distinct().withColumn("stored", F.lit(True))
+    return found.join(stored, "product_url", "left").select(
+        "site", "product_url", "listings", F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
 def resolve_landing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each stored search, the product page to read: itself if it landed, else its first result."""
     latest = _latest(spark, tables_dir)

@@ -21,6 +21,7 @@ from shelfwise.functions.text import (
     warranty_phrase,
 )
 from shelfwise.operators import feeds as ops
+from shelfwise.operators.links import cut_lineage
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import read_table
 
@@ -180,3 +181,29 @@ def measures_from_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         measures.capacity_from_text(name).alias("capacity"),
     )
 
+
+def recover_keys_by_ean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows without a usable key, each with the key that most rows of the same EAN and family carry.
+
+    ``candidates`` above 1 means that the EAN stands on rows with different keys.
+    """
+    rows = ops.stack_feeds(read_table(spark, tables_dir, "feed_records"), _manifest(spark, tables_dir))
+    # a narrow copy, since the rows are read three times
+    rows = cut_lineage(rows.select("file_path", "row_ord", "feed_name", "family", "key", "ean_code"), "feed_keys")
+    key = F.when(F.lower("key") != "not found", F.col("key"))
+    key = F.when(F.col("family") == "bakeware", normalize_sku(key)).otherwise(key)
+    ean = py_strip(F.col("ean_code"))
+    ean = F.when(ean.rlike("^[0-9]{8,14}$") & ~ean.rlike("^0+$"), ean)
+    rows = rows.select("file_path", "row_ord", "feed_name", "family", key.alias("key"), ean.alias("ean"))
+
+    donors = rows.filter("key IS NOT NULL AND ean IS NOT NULL").groupBy("family", "ean", "key").agg(F.count("*").alias("n"))
+    best = donors.groupBy("family", "ean").agg(
+        F.min_by(F.struct("key", "n"), F.struct(-F.col("n"), "key")).alias("best"), F.count("*").alias("candidates"))
+    lost = rows.filter("key IS NULL").drop("key")
+    # rows without an EAN go past the join, where they would all meet in one task
+    matched = lost.filter("ean IS NOT NULL").join(best, ["family", "ean"], "left")
+    matched = matched.unionByName(lost.filter("ean IS NULL"), allowMissingColumns=True)
+    return matched.select(
+        "file_path", "row_ord", "feed_name", "ean", F.col("best.key").alias("recovered_key"),
+        F.coalesce("best.n", F.lit(0)).cast("bigint").alias("donors"),
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"))

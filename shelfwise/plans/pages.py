@@ -103,6 +103,12 @@ def drop_query_fragment(url: Column) -> Column:
     return F.substring_index(F.substring_index(url, "#", 1), "?", 1)
 
 
+def lower_host(url: Column) -> Column:
+    """The URL with its scheme and host in lower case."""
+    root = F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
+    return F.concat(F.lower(root), F.substring(url, F.length(root) + 1, 1 << 30))
+
+
 def url_path(url: Column) -> Column:
     """The path of an absolute URL (without query or fragment)."""
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
@@ -245,21 +251,14 @@ def last_of_type(items: Column, type_name: str) -> Column:
     return F.try_element_at(F.filter(items, lambda i: F.get_json_object(i, "$.@type") == type_name), F.lit(-1))
 
 
-def extract_jsonld_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name, image, identifiers, price and availability from each page's last JSON-LD Product."""
-    feats = html_features(spark, tables_dir, ["ldjson"])
-    p = feats.select("page_id", last_of_type(jsonld_items(F.col("ldjson")), "Product").alias("p")).filter(
-        F.col("p").isNotNull()
-    )
+def jsonld_values(product: Column) -> Column:
+    """Name, image, identifiers, price and availability of a JSON-LD Product, as text."""
     def g(path):
-        return F.get_json_object(F.col("p"), path)
+        return F.get_json_object(product, path)
 
-    image = g("$.image")
-    offers = g("$.offers")
+    image, offers, avail = g("$.image"), g("$.offers"), g("$.offers.availability")
     offer_obj = offers.isNotNull() & py_strip(offers).startswith("{")
-    avail = g("$.offers.availability")
-    return p.select(
-        "page_id",
+    return F.struct(
         g("$.name").alias("name"),
         F.when(py_strip(image).startswith("["), g("$.image[0]")).otherwise(image).alias("image"),
         F.coalesce(g("$.sku"), g("$.gtin13")).alias("sku"),
@@ -270,6 +269,15 @@ def extract_jsonld_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def extract_jsonld_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, image, identifiers, price and availability from each page's last JSON-LD Product."""
+    feats = html_features(spark, tables_dir, ["ldjson"])
+    p = feats.select("page_id", last_of_type(jsonld_items(F.col("ldjson")), "Product").alias("p")).filter(
+        F.col("p").isNotNull()
+    )
+    return p.select("page_id", jsonld_values(F.col("p")).alias("v")).select("page_id", "v.*")
+
+
 def extract_jsonld_breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category path from the last JSON-LD BreadcrumbList, by position, first crumb dropped."""
     feats = html_features(spark, tables_dir, ["ldjson"])

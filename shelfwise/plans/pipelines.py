@@ -21,7 +21,7 @@ from shelfwise.operators import feeds as ops
 from shelfwise.operators.dom_pass import dom_pass
 from shelfwise.operators.tables import union_by_name
 from shelfwise.plans import catalog, profiles, refresh
-from shelfwise.plans.pages import drop_query_fragment, url_path
+from shelfwise.plans.pages import drop_query_fragment, lower_host, url_path
 from shelfwise.session import work_dir
 from shelfwise.sources import files
 from shelfwise.sources.tables import html_pages, read_table
@@ -47,9 +47,7 @@ API_SHOPS = ("bakemart",)
 
 def url_key(u):
     """A URL for matching: scheme and host lower-cased, query and fragment dropped."""
-    u = drop_query_fragment(u)
-    root = F.regexp_extract(u, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
-    return F.concat(F.lower(root), F.substring(u, F.length(root) + 1, 1 << 30))
+    return lower_host(drop_query_fragment(u))
 
 
 # Listing pages: category pages (/c/...) and home pages.

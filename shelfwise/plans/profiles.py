@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import dom
 from shelfwise.functions.measures import CAPACITY, DIMS_CM, DIMS_VI, NUMBER_CM
 from shelfwise.functions.text import collapse_ws, csv_safe, normalize_image, py_strip, truncate_text, warranty_phrase
-from shelfwise.operators.dom_pass import dom_pass, pick
+from shelfwise.operators.dom_pass import Feature, dom_pass, pick, resolve
 from shelfwise.plans.pages import datalayer_product, jsonld_items, last_of_type, last_wins
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import html_pages, read_table
@@ -636,38 +636,43 @@ POPUP = S(classes=("popup",), attrs=(("data-key", "=", "productCard"),))
 INFO = S("div", classes=("info-details",))
 
 
+def parts_feature(name: str, steps: tuple, /, **classes: str) -> Feature:
+    """Per element that ``steps`` match, its resolved link and the text of its first part of each class."""
+    def text_of(el, cls):
+        part = el.find(lambda e: cls in e.classes)
+        return part.text() if part is not None else None
+
+    def fn(root, url):
+        return [{"link": resolve(url, el.attrs.get("href")), **{k: text_of(el, c) for k, c in classes.items()}}
+                for el in dom.select(root, steps)]
+
+    return Feature(name, f"array<struct<link:string,{','.join(f'{k}:string' for k in classes)}>>", fn)
+
+
 def grid_cards(pages: DataFrame) -> DataFrame:
     """Per product URL, name and code of the first listing card that links to it."""
-    entry = S("a", classes=("product-entry-grid",))
-    features = [pick("hrefs", (entry,), "attr:href", mode="all", resolve_url=True),
-                pick("names", (entry, S(classes=("product-entry-name",))), "text", mode="all"),
-                pick("codes", (entry, S(classes=("product-entry-code",))), "text", mode="all")]
+    entries = parts_feature("cards", (S("a", classes=("product-entry-grid",)),), name="product-entry-name", code="product-entry-code")
     listings = html_pages(pages).filter(~F.col("url").contains("/product/"))
-    cards = dom_pass(listings, features, keep=("page_id", "fetched_at"))
-    # names and codes belong to the cards by position, so a page on which a card lacks one gives none
-    whole = (F.size("hrefs") == F.size("names")) & (F.size("hrefs") == F.size("codes"))
-    cards = cards.filter(whole).select("page_id", "fetched_at", F.posexplode(F.arrays_zip("hrefs", "names", "codes")).alias("pos", "c"))
-    return cards.groupBy(F.col("c.hrefs").alias("product_url")).agg(F.min_by(
-        F.struct(py_strip(F.col("c.names")).alias("name"), py_strip(F.col("c.codes")).alias("code")),
+    cards = dom_pass(listings, [entries], keep=("page_id", "fetched_at")).select(
+        "page_id", "fetched_at", F.posexplode("cards").alias("pos", "c"))
+    return cards.groupBy(F.col("c.link").alias("product_url")).agg(F.min_by(
+        F.struct(nonempty(py_strip(F.col("c.name"))).alias("name"), nonempty(py_strip(F.col("c.code"))).alias("code")),
         F.struct("fetched_at", "page_id", "pos")).alias("card"))
 
 
 def ware_popup_card(pages: DataFrame, cards: DataFrame) -> DataFrame:
     """Code and overview are the product popup's first and second value; a missing name or code comes
     from the listing card, and missing measures are read from the title, loosely."""
-    pair = (POPUP, S(classes=("info-col1",)), S("div", child=True))
     feats = extract(pages, [
         pick("title_text", (POPUP, INFO, S(classes=("info-title",)))),
         pick("values", (POPUP, INFO, S(classes=("info-value",), child=True)), "own", mode="all"),
         pick("image", (POPUP, S("img", classes=("info-image-inner",))), "attr:src", resolve_url=True),
-        pick("keys", (*pair, S("span", classes=("info-key",))), "text", mode="all"),
-        pick("key_values", (*pair, S("span", classes=("info-value",))), "text", mode="all"),
+        parts_feature("pairs", (POPUP, S(classes=("info-col1",)), S("div", child=True)), label="info-key", value="info-value"),
     ])
     feats = feats.join(cards.withColumnRenamed("product_url", "url"), "url", "left")
     stated = F.filter(F.transform("values", py_strip), lambda v: v != "")
-    labels = F.arrays_zip(F.col("keys").alias("keys"), F.col("key_values").alias("key_values"))
-    pairs = F.transform(labels, lambda p: F.struct(
-        F.lower(py_strip(p["keys"])).alias("label"), nonempty(py_strip(p["key_values"])).alias("value")))
+    pairs = F.transform("pairs", lambda p: F.struct(
+        py_strip(p["label"]).alias("label"), nonempty(py_strip(p["value"])).alias("value")))
     feats = feats.withColumn("stated", stated).withColumn("kv", spec_map_of(pairs, lower=True))
     kv, title = F.col("kv"), nonempty(py_strip(F.col("title_text")))
     code = F.coalesce(F.get("stated", 0), F.col("card.code"))
