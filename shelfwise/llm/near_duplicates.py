@@ -36,34 +36,43 @@ from shelfwise.llm.shingles import bands, shingle_set, signatures
 
 #: Texts handled at once in a task.
 BATCH = 256
+#: Words in a shingle: where groups are reported, and where all but one document of a group are dropped.
+#: Longer shingles ask for more agreement, since every changed word touches more of them.
+REPORTED, DROPPED = 4, 5
 
 _SKETCH = StructType([StructField("doc_id", LongType()), StructField("node", BinaryType()),
                       StructField("n_shingles", LongType()), StructField("buckets", ArrayType(LongType()))])
 _SETS = StructType([StructField("node", BinaryType()), StructField("shingles", ArrayType(LongType()))])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list]]:
+def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.Array, list]]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH):
             part = batch.slice(start, BATCH)
-            yield part["doc_id"], [shingle_set(t) for t in utf8(part["text"])]
+            yield part["doc_id"], [shingle_set(t, length) for t in utf8(part["text"])]
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, sets in _slices(batches):
-        distinct = {xxhash.xxh3_128_digest(s.tobytes()): s for s in sets if len(s)}
-        buckets = dict(zip(distinct, bands(signatures(list(distinct.values()))).view("int64"), strict=True)) if distinct else {}
-        nodes = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(nodes, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([buckets.get(n) for n in nodes], pa.list_(pa.int64()))], names=_SKETCH.names)
+def _sketch(length: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _slices(batches, length):
+            distinct = {xxhash.xxh3_128_digest(s.tobytes()): s for s in sets if len(s)}
+            buckets = dict(zip(distinct, bands(signatures(list(distinct.values()))).view("int64"), strict=True)) if distinct else {}
+            nodes = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(nodes, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([buckets.get(n) for n in nodes], pa.list_(pa.int64()))], names=_SKETCH.names)
 
+    return sketch
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, sets in _slices(batches):
-        distinct = {xxhash.xxh3_128_digest(s.tobytes()): s.view("int64") for s in sets if len(s)}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(distinct), pa.binary()), pa.array(list(distinct.values()), pa.list_(pa.int64()))], names=_SETS.names)
+
+def _full_sets(length: int):
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _slices(batches, length):
+            distinct = {xxhash.xxh3_128_digest(s.tobytes()): s.view("int64") for s in sets if len(s)}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(distinct), pa.binary()), pa.array(list(distinct.values()), pa.list_(pa.int64()))], names=_SETS.names)
+
+    return full_sets
 
 
 def similar(both: Column, one: Column, other: Column) -> Column:
@@ -92,7 +101,7 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return nodes.join(full, "bucket").select("bucket", "node", "others")
 
 
-def node_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+def node_links(docs: DataFrame, sketches: DataFrame, length: int) -> DataFrame:
     """Enough links ``(a, b)`` between nodes to join every group."""
     shared = saved(shared_buckets(sketches), "shared-buckets")
     weight = shared.groupBy("node").agg(F.sum("others").alias("weight"))
@@ -101,7 +110,7 @@ def node_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
 
     wanted = sketches.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = saved(texts.mapInArrow(_full_sets, _SETS), "shingle-sets").dropDuplicates(["node"])
+    sets = saved(texts.mapInArrow(_full_sets(length), _SETS), "shingle-sets").dropDuplicates(["node"])
     compared = saved(_compared(pairs, sets), "hub-pairs")
     near_hub = saved(_links(compared), "hub-links")
 
@@ -126,11 +135,11 @@ def node_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     return near_hub.union(_links(_compared(rest, sets)))
 
 
-def grouped(docs: DataFrame) -> DataFrame:
+def grouped(docs: DataFrame, length: int = REPORTED) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``; a group's id is its smallest ``doc_id``."""
     python_ready(docs.sparkSession)
-    sketches = saved(docs.select("doc_id", "text").mapInArrow(_sketch, _SKETCH), "sketches")
-    roots = components(node_links(docs, sketches))
+    sketches = saved(docs.select("doc_id", "text").mapInArrow(_sketch(length), _SKETCH), "sketches")
+    roots = components(node_links(docs, sketches, length))
     rows = sketches.filter("n_shingles > 0").select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     rows = saved(rows.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "grouped")
     first = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -143,9 +152,9 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped(table(spark, tables_dir, "documents")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, length: int = DROPPED) -> DataFrame:
     """The row with the smallest ``doc_id`` of each group, and one of repeated rows."""
-    kept = grouped(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = grouped(docs, length).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("h"))
     same_id = Window.partitionBy("of").orderBy("h")
     return (

@@ -13,7 +13,6 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-SHINGLE = 4
 BANDS, ROWS = 50, 6
 PLACES = BANDS * ROWS
 #: Elements that draw together; bounds the memory for their permutations.
@@ -30,13 +29,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: bytes) -> np.ndarray:
-    """Sorted distinct hashes of the text's word shingles; a shorter text is one shingle, one without words none."""
+def shingle_set(text: bytes, length: int) -> np.ndarray:
+    """Sorted distinct hashes of the text's shingles of ``length`` words; a shorter text is one shingle, one without words none."""
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    length = min(SHINGLE, len(words))
+    length = min(length, len(words))
     count = len(words) - length + 1
     rolled = np.full(count, length, np.uint64)
     for i in range(length):

@@ -104,6 +104,16 @@ def test_groups_equal_those_of_all_pairs(spark, docs, empty):
     assert near_duplicates.one_per_group(empty).count() == 0
 
 
+def test_only_copies_by_five_word_shingles_are_dropped(spark):
+    """Three words of 113 differ: 98 of 122 shingles of four words are common, but 94 of 124 of five."""
+    words = [f"w{i}" for i in range(113)]
+    other = [f"x{i}" if i in (30, 60, 90) else w for i, w in enumerate(words)]
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.grouped(pair).collect()} == {1}
+    assert ids(near_duplicates.one_per_group(pair)) == [1, 2]
+    assert ids(near_duplicates.one_per_group(pair, 4)) == [1]
+
+
 def test_token_files_round_trip(docs, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, start, want = Tokenizer.from_file(file), 0, []
