@@ -16,8 +16,10 @@ bands of 6 places a pair at exactly 0.8 is missed once in four million.
 
 Defined cases: a null text or one without words is in no group but its own;
 one of fewer words than a shingle is one shingle; repeated rows are equal texts;
-a row without id belongs to its group, but never gives it its id. Columns of
-the input may have any names.
+a row without id belongs to its group, but never gives it its id. Where all but
+one document of a group are dropped, rows are told apart by id and text, so
+that different texts without id or under one id never replace each other; rows
+with neither id nor words are all kept. Columns of the input may have any names.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from shelfwise.llm.common import python_ready, saved, table, utf8
+from shelfwise.llm.common import WORD, python_ready, saved, table, utf8
 from shelfwise.llm.grouping import components
 from shelfwise.llm.shingles import bands, shingle_set, signatures
 
@@ -40,26 +42,31 @@ BATCH = 256
 #: Longer shingles ask for more agreement, since every changed word touches more of them.
 REPORTED, DROPPED = 4, 5
 
-_SKETCH = StructType([StructField("doc_id", LongType()), StructField("node", BinaryType()),
+_SKETCH = StructType([StructField("doc_id", LongType()), StructField("digest", BinaryType()), StructField("node", BinaryType()),
                       StructField("n_shingles", LongType()), StructField("buckets", ArrayType(LongType()))])
 _SETS = StructType([StructField("node", BinaryType()), StructField("shingles", ArrayType(LongType()))])
 
 
-def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.Array, list]]:
+def digest(text: str) -> Column:
+    """128 bits that tell texts apart."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, list]]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH):
             part = batch.slice(start, BATCH)
-            yield part["doc_id"], [shingle_set(t, length) for t in utf8(part["text"])]
+            yield part, [shingle_set(t, length) for t in utf8(part["text"])]
 
 
 def _sketch(length: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _slices(batches, length):
+        for part, sets in _slices(batches, length):
             distinct = {xxhash.xxh3_128_digest(s.tobytes()): s for s in sets if len(s)}
             buckets = dict(zip(distinct, bands(signatures(list(distinct.values()))).view("int64"), strict=True)) if distinct else {}
             nodes = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(nodes, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                [part["doc_id"], part["digest"], pa.array(nodes, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([buckets.get(n) for n in nodes], pa.list_(pa.int64()))], names=_SKETCH.names)
 
     return sketch
@@ -67,8 +74,11 @@ def _sketch(length: int):
 
 def _full_sets(length: int):
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[bytes] = set()
         for _, sets in _slices(batches, length):
             distinct = {xxhash.xxh3_128_digest(s.tobytes()): s.view("int64") for s in sets if len(s)}
+            distinct = {node: s for node, s in distinct.items() if node not in done}
+            done.update(distinct)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(distinct), pa.binary()), pa.array(list(distinct.values()), pa.list_(pa.int64()))], names=_SETS.names)
 
@@ -108,8 +118,10 @@ def node_links(docs: DataFrame, sketches: DataFrame, length: int) -> DataFrame:
     hubs = shared.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
     pairs = shared.join(hubs, "bucket").select(F.col("node").alias("a"), "b").filter("a <> b").distinct()
 
-    wanted = sketches.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = sketches.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(
+        F.min(F.struct("doc_id", "digest")).alias("of")).select(F.col("of.doc_id").alias("of_id"), F.col("of.digest").alias("of_digest"))
+    texts = docs.select("doc_id", "text", digest("text").alias("digest"))
+    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of_digest")), "left_semi")
     sets = saved(texts.mapInArrow(_full_sets(length), _SETS), "shingle-sets").dropDuplicates(["node"])
     compared = saved(_compared(pairs, sets), "hub-pairs")
     near_hub = saved(_links(compared), "hub-links")
@@ -135,15 +147,23 @@ def node_links(docs: DataFrame, sketches: DataFrame, length: int) -> DataFrame:
     return near_hub.union(_links(_compared(rest, sets)))
 
 
-def grouped(docs: DataFrame, length: int = REPORTED) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``; a group's id is its smallest ``doc_id``."""
+def _members(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, digest, n_shingles, root`` for every row of ``docs``; rows with the same root are a group, those without words have none."""
     python_ready(docs.sparkSession)
-    sketches = saved(docs.select("doc_id", "text").mapInArrow(_sketch(length), _SKETCH), "sketches")
+    sketches = saved(docs.select("doc_id", "text", digest("text").alias("digest")).mapInArrow(_sketch(length), _SKETCH), "sketches")
     roots = components(node_links(docs, sketches, length))
-    rows = sketches.filter("n_shingles > 0").select("doc_id", "n_shingles", "node").join(roots, "node", "left")
-    rows = saved(rows.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "grouped")
+    rows = sketches.filter("n_shingles > 0").select("doc_id", "digest", "n_shingles", "node").join(roots, "node", "left")
+    rows = rows.select("doc_id", "digest", "n_shingles", F.coalesce("root", "node").alias("root"))
+    alone = sketches.filter("n_shingles = 0").select("doc_id", "digest", "n_shingles", F.lit(None).cast("binary").alias("root"))
+    return saved(rows.union(alone), "grouped")
+
+
+def grouped(docs: DataFrame, length: int = REPORTED) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``; a group's id is its smallest ``doc_id``."""
+    members = _members(docs, length)
+    rows = members.filter("root IS NOT NULL")
     first = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    alone = sketches.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = members.filter("root IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return rows.join(first, "root").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
@@ -154,12 +174,20 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_per_group(docs: DataFrame, length: int = DROPPED) -> DataFrame:
     """The row with the smallest ``doc_id`` of each group, and one of repeated rows."""
-    kept = grouped(docs, length).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("h"))
-    same_id = Window.partitionBy("of").orderBy("h")
-    return (
-        rows.join(kept, F.col("of").eqNullSafe(F.col("kept_id")), "left_semi")
-        .withColumn("nth", F.row_number().over(same_id))
+    members = _members(docs, length)
+    # false sorts before true: a row without id stands for its group only if all lack one
+    first = members.filter("root IS NOT NULL").groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")).alias("first"))
+    alone = members.filter("root IS NULL AND doc_id IS NOT NULL").select("doc_id", "digest").distinct()
+    kept = first.select("first.doc_id", "first.digest").union(alone).toDF("kept_id", "kept_digest")
+
+    unknown = F.col("doc_id").isNull() & ~F.coalesce(F.regexp_like("text", F.lit(WORD)), F.lit(False))
+    rows = docs.filter(~unknown).select(F.struct("*").alias("row"), F.col("doc_id").alias("of"), digest("text").alias("h"))
+    same = Window.partitionBy("of", "h").orderBy("h")
+    chosen = (
+        rows.join(kept, F.col("of").eqNullSafe(F.col("kept_id")) & (F.col("h") == F.col("kept_digest")), "left_semi")
+        .withColumn("nth", F.row_number().over(same))
         .filter("nth = 1")
         .select("row.*")
     )
+    return chosen.union(docs.filter(unknown))
