@@ -46,13 +46,22 @@ class Rule:
         return found
 
 
+#: A private key from its BEGIN line to its END line. If that is missing, the key reaches over the header lines and as
+#: far as base64 fills whole lines or long runs. Line breaks may be written as in a string literal.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])++[A-Za-z][A-Za-z0-9-]*+:\x20[^\r\n\\]*+)*+"
+    r"""(?:(?:[\s"'>,]|\\[nr])*+(?:[A-Za-z0-9+/]{40,}+={0,2}+|[A-Za-z0-9+/]++={0,2}+(?=[\x20\t]*+(?:[\r\n"'\\]|\z))))*+)"""
+)
+
 #: Base rules first. Where a match must have some length, a run that is too short is never found again from
 #: its middle, so the length can stand in the pattern; only in ``assign`` it must be tested afterwards.
 RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("web_token", 1, r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", 1, r"\bgh[opsu]_[A-Za-z0-9]{36,}"),
 )

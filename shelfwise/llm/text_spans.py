@@ -45,13 +45,14 @@ def listed(spans: Column, *by: str) -> Column:
 
 
 def replaced(text: Column, spans: Column, mark) -> Column:
-    """``text`` with each span replaced by ``mark(kind)``; of overlapping spans the first counts."""
+    """``text`` with each span replaced by ``mark(kind)``; overlapping spans are replaced together, by the mark of the first."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(done: Column, s: Column) -> Column:
         between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
         new = F.struct(s["end"].alias("at"), F.concat(done["text"], between, mark(s["kind"])).alias("text"))
-        return F.when(s["start"] >= done["at"], new).otherwise(done)
+        longer = F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))
+        return F.when(s["start"] >= done["at"], new).otherwise(longer)
 
     return F.aggregate(ordered, begin, step, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
