@@ -5,6 +5,12 @@ lists. Here the upper limit of every measure comes from the corpus itself:
 one pass sketches the measures of each (language, source) group in mergeable
 KLL quantile sketches, a second one joins the limits back and filters.
 
+A source that is largely junk would set itself a limit that lets all of it
+pass. So no limit exceeds the bound of its language: the median of what its
+sources would each allow, however many documents they have, with more room than
+a source gets by its own measures. Only a language's single source has no other
+to be bounded by.
+
 ``with_counts`` adds the measures' counts, ``sketches`` makes a small table
 that can be stored and merged with those of other runs, ``limits`` turns
 sketches into limits and ``judged`` joins and decides.
@@ -40,6 +46,9 @@ MEASURES = {
 }
 #: How many quartile distances above the upper quartile a limit lies.
 SPREAD = 6.0
+#: How many times the least distance a language's bound keeps from the upper quartile, so that a source
+#: which writes in lists or tables among sources of prose keeps its own limit.
+ROOM = 3.0
 #: A group with fewer documents takes the limits of the next wider group.
 LEAST_DOCUMENTS = 100
 
@@ -125,24 +134,29 @@ def limits(sketched: DataFrame) -> DataFrame:
     """Upper limits per language and source, from sketches of one or several runs."""
     merged = [F.sum("docs").alias("docs"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
 
-    def upper(measure: str) -> Column:
+    def upper(measure: str, room: float = 1.0) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(SPREAD * (high - low), F.lit(MEASURES[measure][2]))).alias(measure)
+        return (high + F.greatest(SPREAD * (high - low), F.lit(room * MEASURES[measure][2]))).alias(measure)
 
     def level(groups: DataFrame, name: str) -> DataFrame:
         return groups.select(*[c for c in ("lang", "source") if c in groups.columns],
                              F.struct("docs", *[upper(m) for m in MEASURES]).alias(name))
 
-    own = level(sketched.groupBy("lang", "source").agg(*merged), "own")
+    sources = sketched.groupBy("lang", "source").agg(*merged)
+    own = level(sources, "own")
     lang = level(sketched.groupBy("lang").agg(*merged), "wide").withColumnRenamed("lang", "of")
+    # of two sources the stricter one counts
+    bounds = sources.select("lang", *[upper(m, ROOM) for m in MEASURES]).groupBy(F.col("lang").alias("bounded")).agg(
+        F.struct(*[F.percentile_approx(m, 0.5).alias(m) for m in MEASURES]).alias("bound"))
     whole = level(sketched.agg(*merged).filter("docs > 0"), "whole").first()
     rest = [float(whole["whole"][m]) if whole else 0.0 for m in MEASURES]
 
     def chosen(measure: str, value: float) -> Column:
         enough = [F.when(F.col(f"{g}.docs") >= LEAST_DOCUMENTS, F.col(f"{g}.{measure}")) for g in ("own", "wide")]
-        return F.coalesce(*enough, F.lit(value)).alias(f"max_{measure}")
+        return F.least(F.coalesce(*enough, F.lit(value)), F.col(f"bound.{measure}")).alias(f"max_{measure}")
 
-    return own.join(lang, own.lang.eqNullSafe(lang.of), "left").select(
+    own = own.join(lang, own.lang.eqNullSafe(lang.of), "left")
+    return own.join(bounds, own.lang.eqNullSafe(bounds.bounded), "left").select(
         "lang", "source", *[chosen(m, v) for m, v in zip(MEASURES, rest, strict=True)])
 
 
