@@ -9,8 +9,8 @@ is the share of the word's documents in which it stands near the entity, which
 is the probability of the entity given the word. Words at or above
 ``DISCLOSES`` are marked wherever they occur.
 
-Copies of a passage are no evidence: an entity counts only if no single word
-stands before it in more than half of its documents, and equal texts count once.
+Copies of a passage are no evidence: a word counts only if it stands near the
+entity in several different surroundings, and equal texts count once.
 
 Defined cases: a null or empty text has no spans; spans of different kinds may
 overlap; repeated rows get equal results. Columns of the input may have any
@@ -36,9 +36,10 @@ PATTERNS = {
 LIKELY = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 KINDS = (*PATTERNS, "term")
 
-#: Characters on each side of an entity in which words count as near, the least documents and the least disclosure.
-NEAR, LEAST_DOCUMENTS, DISCLOSES = 80, 3, 0.5
-TERM = r"\p{L}{4,}"
+#: Characters on each side of an entity in which words count as near, the least surroundings and the least disclosure.
+NEAR, LEAST_SURROUNDINGS, DISCLOSES = 80, 3, 0.5
+#: Names can be as short as two letters.
+TERM = r"\p{L}{2,}"
 
 
 def _luhn(digits: Column) -> Column:
@@ -63,8 +64,9 @@ def _entities(text: Column, kind: str) -> Column:
     found = F.transform(found, lambda s: F.struct(
         F.lit(KINDS.index(kind)).alias("order"), F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         s["value"].alias("value"),
-        F.substring(text, F.greatest(s["start"] - NEAR, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR))).alias("before"),
-        F.substring(text, s["end"] + 1, NEAR).alias("after")))
+        # one character more than is near shows whether the outermost word is cut
+        F.substring(text, F.greatest(s["start"] - NEAR - 1, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR + 1))).alias("before"),
+        F.substring(text, s["end"] + 1, NEAR + 1).alias("after")))
     return F.when(F.regexp_like(text, F.lit(LIKELY[kind])), found)
 
 
@@ -82,16 +84,14 @@ def _terms(text: Column) -> Column:
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``term, doc_id, text_hash``: the terms that disclose an entity, and the documents they occur in."""
-    near = found.dropDuplicates(["text_hash"]).select("text_hash", F.explode("found").alias("e")).select(
-        "text_hash", "e.value", "e.before", "e.after")
-    word_before = F.regexp_extract(F.lower("before"), r"(\S*)\s*$", 1)
-    by_word = near.groupBy("value", word_before.alias("word")).agg(F.countDistinct("text_hash").alias("n"))
-    varied = by_word.groupBy("value").agg(F.sum("n").alias("n"), F.max("n").alias("most")).filter(
-        (F.col("n") >= LEAST_DOCUMENTS) & (2 * F.col("most") <= F.col("n")))
-    # the words at the outer edges may be cut
-    around = F.concat_ws(" ", F.regexp_replace("before", r"^\S*", ""), F.regexp_replace("after", r"\S*$", ""))
-    beside = near.join(varied.select("value"), "value").select("text_hash", "value", F.explode(_terms(around)).alias("term"))
-    beside = beside.groupBy("term", "value").agg(F.countDistinct("text_hash").alias("both")).filter(F.col("both") >= LEAST_DOCUMENTS)
+    whole = lambda side, cut: F.when(F.length(side) > NEAR, F.regexp_replace(side, cut, "")).otherwise(F.col(side))
+    near = found.dropDuplicates(["text_hash"]).select("text_hash", F.explode("found").alias("e")).select("text_hash", "e.value", "e.before", "e.after")
+    near = near.select("text_hash", "value", F.concat_ws(" ", whole("before", r"^\p{L}+"), whole("after", r"\p{L}+$")).alias("around"))
+    near = near.withColumn("surroundings", F.xxhash64(F.lower("around")))
+    varied = near.groupBy("value").agg(F.countDistinct("surroundings").alias("n")).filter(F.col("n") >= LEAST_SURROUNDINGS)
+    beside = near.join(varied.select("value"), "value").select("text_hash", "value", "surroundings", F.explode(_terms(F.col("around"))).alias("term"))
+    beside = beside.groupBy("term", "value").agg(
+        F.countDistinct("text_hash").alias("both"), F.countDistinct("surroundings").alias("n")).filter(F.col("n") >= LEAST_SURROUNDINGS)
     beside = saved(beside, "terms-near-entities")
 
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms(F.coalesce("text", F.lit(""))).alias("terms"))

@@ -182,6 +182,7 @@ def test_words_that_disclose_an_address_are_marked(spark):
     """The people and addresses are made up for the test."""
     near = [(i, f"page {'one two six ten'.split()[i]} ask{'abcd'[i] * 4} zebulon jo@a.example.com now") for i in range(4)]
     rows = [*near, (7, "ask zebulon today"), (8, "now page today"), (9, None), (10, "call +1 (202) 555-0100 or 4111 1111 1111 1111")]
+    rows += [(i, f"now page {i}") for i in range(11, 15)]
     rows = [(i, t.replace(" zebulon jo", f" zebulon {'wxyz'[i]} jo") if i < 4 else t) for i, t in rows]
     files = spark.createDataFrame(rows, "doc_id long, text string")
     clean = {r.doc_id: r.text for r in disclosure.sanitised(files).collect()}
