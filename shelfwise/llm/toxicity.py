@@ -35,9 +35,11 @@ LABELLED = 12_000
 TERMS, FACTORS = 1 << 18, 4
 STEM = 5
 STEPS, BATCH, RATE, DECAY = 600, 256, 0.1, 1e-5
-#: A term is used if it is in so many labelled documents, and its share of toxic ones is so many
-#: standard errors from the share among all; the many words that say nothing would only add noise.
-LEAST_DOCUMENTS, LEAST_ERRORS = 4, 4.0
+#: A term is used if it is in so many labelled documents.
+LEAST_DOCUMENTS = 4
+#: Terms whose own share of toxic documents is within so many standard errors of the share among all decay faster:
+#: most say nothing and would add noise, but those that matter beside another term are still learnt.
+CLEAR_ERRORS, UNCLEAR_DECAY = 4.0, 1e-2
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -85,8 +87,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 6) -> Machine:
     counts = np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]), minlength=TERMS)
     toxic = np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]), np.repeat(labels, [len(t) for t in texts]), TERMS)
     share = labels.mean() if len(labels) else 0.0
-    known = (counts >= LEAST_DOCUMENTS) & (
-        np.abs(toxic - counts * share) >= LEAST_ERRORS * np.sqrt(counts * share * (1 - share)))
+    known = counts >= LEAST_DOCUMENTS
+    clear = np.abs(toxic - counts * share) >= CLEAR_ERRORS * np.sqrt(counts * share * (1 - share))
+    decay = np.where(clear, DECAY, UNCLEAR_DECAY)
     machine = Machine(0.0, np.zeros(TERMS), rng.normal(0, 0.01, (TERMS, FACTORS)), known)
     if len(set(labels.tolist())) < 2:
         machine.bias, machine.vectors = -30.0, np.zeros((TERMS, FACTORS))
@@ -104,9 +107,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 6) -> Machine:
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[chosen]) * importance[chosen] / len(chosen)
             used, place = np.unique(terms, return_inverse=True)
             each = np.repeat(error, lengths)
-            grad_w = np.bincount(place, each, len(used)) + DECAY * machine.weights[used]
+            grad_w = np.bincount(place, each, len(used)) + decay[used] * machine.weights[used]
             slopes = each[:, None] * (np.repeat(summed, lengths, axis=0) - machine.vectors[terms])
-            grad_v = np.stack([np.bincount(place, s, len(used)) for s in slopes.T], axis=1) + DECAY * machine.vectors[used]
+            grad_v = np.stack([np.bincount(place, s, len(used)) for s in slopes.T], axis=1) + decay[used, None] * machine.vectors[used]
             past_w[used] += grad_w**2
             past_v[used] += grad_v**2
             past_b += error.sum() ** 2
