@@ -22,7 +22,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """The splitmix64 finisher: every input bit changes about half of the output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -39,7 +39,7 @@ def shingle_set(text: bytes, length: int) -> np.ndarray:
     count = len(words) - length + 1
     rolled = np.full(count, length, np.uint64)
     for i in range(length):
-        rolled = _mix(rolled * _ODD + hashes[i : i + count])
+        rolled = mix(rolled * _ODD + hashes[i : i + count])
     return np.unique(rolled)
 
 
@@ -62,7 +62,7 @@ def _draw(best: np.ndarray, sets: list[np.ndarray]) -> None:
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     flat, places = best.reshape(-1), None
     for j in range(PLACES):
-        bits = _mix(elements + np.uint64(j + 1) * _ODD)
+        bits = mix(elements + np.uint64(j + 1) * _ODD)
         drawn = j + (((bits & _LOW) * np.uint64(PLACES - j)) >> np.uint64(32)).astype(np.int64)
         rows = np.arange(len(elements))
         spot = drawn if places is None else places[rows, drawn]
@@ -87,5 +87,5 @@ def bands(signature: np.ndarray) -> np.ndarray:
     rows = signature.reshape(len(signature), BANDS, ROWS)
     rolled = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
     for i in range(ROWS):
-        rolled = _mix(rolled * _ODD + rows[:, :, i])
+        rolled = mix(rolled * _ODD + rows[:, :, i])
     return rolled
