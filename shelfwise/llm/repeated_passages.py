@@ -12,7 +12,8 @@ the group of four words with the least hash is its anchor, and all windows with
 one anchor meet in one shard, as the pieces of text that they cover. Equal
 windows have equal anchors, so a repeated passage always finds its first place.
 A shard's pieces come in the order of their documents: each is compared with
-those of the documents before, then added.
+those of the documents before, then added. Only anchors that meet another
+document are worth a shard, so these are found first, from their hashes alone.
 
 A group of words that stands in very many documents would fill one shard. Its
 windows are dealt by all their words instead, so that only equal ones meet.
@@ -46,9 +47,9 @@ FREQUENT = 5_000
 TOGETHER = 10_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_ANCHOR = StructType([StructField("anchor", LongType())])
+_ANCHORS = StructType([StructField(c, LongType()) for c in ("anchor", "doc_id")])
 #: ``version`` tells texts of the same id apart; ``start`` is the piece's first word.
-PIECES = StructType([*_ANCHOR, *[StructField(c, LongType()) for c in ("doc_id", "version", "start")], StructField("piece", StringType())])
+PIECES = StructType([*_ANCHORS, *[StructField(c, LongType()) for c in ("version", "start")], StructField("piece", StringType())])
 SPANS = StructType([StructField(c, LongType()) for c in ("doc_id", "version", "start", "end")])
 _CUT = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
 
@@ -67,18 +68,32 @@ def anchored(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [anchored(w)[0] for w in (t.split() for t in utf8(batch["text"])) if len(w) >= LEAST]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [[]]), pa.int64())], names=_ANCHOR.names)
+        split = [(d, t.split()) for d, t in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True)]
+        found = [(d, np.unique(anchored(w)[0])) for d, w in split if len(w) >= LEAST]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([a for _, a in found] or [[]]), pa.int64()),
+             pa.array(np.repeat([d for d, _ in found], [len(a) for _, a in found]), pa.int64())], names=_ANCHORS.names)
+
+
+def _met(sorted_rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that share their anchor with the row before or after; at the edges, that may be in another batch."""
+    if not sorted_rows.num_rows:
+        return sorted_rows
+    anchors = sorted_rows["anchor"].to_numpy()
+    same = anchors[1:] == anchors[:-1]
+    return sorted_rows.filter(pa.array(np.append(True, same) | np.append(same, True)))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done, size = [], 0
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
+        for doc_id, text, shared in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), batch["shared"], strict=True):
             words = text.split()
-            if doc_id is None or len(words) < LEAST:
+            if len(words) < LEAST:
                 continue
             anchors, starts, ends = anchored(words)
+            meets = np.isin(anchors, shared.values.to_numpy())
+            anchors, starts, ends = anchors[meets], starts[meets], ends[meets]
             pieces = [b" ".join(words[s : e + LEAST - 1]) for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
             same = [np.full(len(anchors), n) for n in (doc_id, zlib.crc32(text))]
             done.append(pa.RecordBatch.from_arrays(
@@ -172,12 +187,8 @@ class Shard:
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     of, shard = None, Shard()
     for batch in batches:
-        # most pieces are alone with their anchor; at a batch's edges the next one may be in another batch
-        anchors = batch["anchor"].to_numpy()
-        same = anchors[1:] == anchors[:-1]
-        met = batch.filter(pa.array(np.append(True, same) | np.append(same, True))) if len(anchors) else batch
         rows = []
-        for anchor, doc_id, version, start, piece in zip(*[c.to_pylist() for c in met.columns], strict=True):
+        for anchor, doc_id, version, start, piece in zip(*[c.to_pylist() for c in _met(batch).columns], strict=True):
             if anchor != of:
                 of, shard = anchor, Shard()
             rows += [(doc_id, version, start + a, start + b) for a, b in shard.repeated(doc_id, piece)]
@@ -216,9 +227,13 @@ def _joined(spans: str) -> Column:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``of_id, version, spans``: the word positions of ``docs`` that repeat a passage of a document with a smaller id."""
     python_ready(docs.sparkSession)
-    anchors = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(_anchors, _ANCHOR)
+    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
+    anchors = texts.mapInArrow(_anchors, _ANCHORS).repartition("anchor").sortWithinPartitions("anchor")
+    anchors = saved(anchors.mapInArrow(lambda batches: map(_met, batches), _ANCHORS), "shared-anchors")
     frequent = saved(anchors.groupBy("anchor").count().filter(F.col("count") > FREQUENT), "frequent-anchors")
-    pieces = _dealt(docs.select("doc_id", "text").mapInArrow(_pieces, PIECES), frequent)
+    shared = anchors.groupBy(F.col("doc_id").alias("in_id")).agg(F.collect_list("anchor").alias("shared"))
+    pieces = texts.join(shared, F.col("doc_id") == F.col("in_id")).select("doc_id", "text", "shared").mapInArrow(_pieces, PIECES)
+    pieces = _dealt(pieces, frequent)
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_repeated, SPANS)
     spans = found.groupBy(F.col("doc_id").alias("of_id"), "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return saved(spans.withColumn("spans", _joined("spans")), "repeated-spans")
