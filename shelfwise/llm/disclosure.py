@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import digest_of, saved, table
 from shelfwise.llm.text_spans import listed, matches, named, replaced
 
-#: Possessive quantifiers match the same texts here, without a stack that grows with the match.
+#: Possessive quantifiers match the same texts here, without a stack that grows with the match. Nothing matches from the
+#: middle of a run of letters or digits if it doesn't from its start, so only starts are tried: long runs take no longer.
+#: An address can also begin right where the one before ended.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -94,13 +96,17 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         F.countDistinct("text_hash").alias("both"), F.countDistinct("surroundings").alias("n")).filter(F.col("n") >= LEAST_SURROUNDINGS)
     beside = saved(beside, "terms-near-entities")
 
+    # equal texts count once together; what counts is aggregated before any join, as common words stand near some entity, too
+    copies = docs.groupBy(F.xxhash64("text").alias("copied")).agg(F.count("*").alias("copies")).filter("copies > 1")
+    copies = saved(copies, "copied-texts")
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _terms(F.coalesce("text", F.lit(""))).alias("terms"))
+    documents = words.join(copies, F.col("text_hash") == F.col("copied"), "left").select(
+        F.explode_outer("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    documents = documents.groupBy("term").agg(F.round(F.sum("share")).alias("documents"))
+    telling = beside.join(documents, "term").filter(F.col("both") >= DISCLOSES * F.col("documents")).select("term").distinct()
     # outer: a plain explode would have the words extracted twice
-    words = words.select("doc_id", "text_hash", F.explode_outer("terms").alias("term"))
-    places = saved(words.join(beside.select("term").distinct(), "term", "left_semi"), "term-places")
-    documents = places.groupBy("term").agg(F.countDistinct("text_hash").alias("documents"))
-    telling = beside.join(documents, "term").filter(F.col("both") >= DISCLOSES * F.col("documents"))
-    return places.join(telling.select("term").distinct(), "term", "left_semi")
+    places = words.select("doc_id", "text_hash", F.explode_outer("terms").alias("term"))
+    return places.join(saved(telling, "telling-words"), "term", "left_semi")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
