@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root, ship_package, work_dir
 
+#: Rows handed to Python at once, and bytes of a written row group: whole texts are long, and a task holds several of each.
+ARROW_ROWS, ROW_GROUP = 1000, 32 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -19,12 +21,15 @@ def saved(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so that lost executors cost no recomputation."""
     spark = df.sparkSession
     path = f"{work_dir(spark, name)}/table"
-    df.write.options(**options).parquet(path)
+    df.write.options(**{"parquet.block.size": ROW_GROUP, **options}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def python_ready(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks and the checkpoint folder known."""
+    """Make this package importable in Python tasks and the checkpoint folder known, and keep the session's Arrow batches small."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= ARROW_ROWS:
+        spark.conf.set(rows, str(ARROW_ROWS))
     checkpoint_root(spark)
     ship_package(spark)
 
