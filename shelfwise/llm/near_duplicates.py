@@ -6,9 +6,9 @@
    a bucket, each node is compared with the bucket's hub, the node that shares
    most buckets with others. Links are confirmed on the full sets.
 3. Two nodes that don't both link to their hub can still link to each other.
-   Then they either share a shingle that the hub lacks, or what each shares
-   with the hub is alone enough for 80 %. Both cases are found by joins, and
-   the few pairs are confirmed on the full sets too.
+   Then they either share a shingle that the hub lacks, one of the rarest of
+   both, or what each shares with the hub is alone enough for 80 %. Both cases
+   are found by joins, and the few pairs are confirmed on the full sets too.
 4. Union-find joins the links into groups.
 
 Work grows with the number of nodes in a bucket, not with its square. With 50
@@ -111,6 +111,22 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     return nodes.join(full, "bucket").select("bucket", "node", "others")
 
 
+def rare_shingles(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """``node, hub, shingle``: of the shingles that a member's hub lacks, those by which it can be found.
+
+    Two sets that overlap by 80 % share one of the rarest fifth of each, in any
+    order common to both. So it is enough to join on these, and what all pages
+    of one template have in common isn't among them.
+    """
+    own = members.join(apart.select("hub").distinct(), "hub", "left_semi").select("node", "hub", "size", "own")
+    rows = own.select("node", "hub", F.floor(F.col("size") / 5 + 1 - F.size("own")).alias("left"), F.explode("own").alias("shingle"))
+    times = rows.groupBy("hub", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    node = Window.partitionBy("node", "hub")
+    met = rows.join(times, ["hub", "shingle"]).withColumn("nth", F.row_number().over(node.orderBy("times", "shingle")))
+    # shingles of this member alone come first in the order; they meet nobody, but take their places
+    return met.withColumn("met", F.count("*").over(node)).filter("nth <= left + met").select("node", "hub", "shingle")
+
+
 def node_links(docs: DataFrame, sketches: DataFrame, length: int) -> DataFrame:
     """Enough links ``(a, b)`` between nodes to join every group."""
     shared = saved(shared_buckets(sketches), "shared-buckets")
@@ -135,8 +151,9 @@ def node_links(docs: DataFrame, sketches: DataFrame, length: int) -> DataFrame:
     apart = members.filter("root <> hub_root").drop("hub_root")
     others = members.drop("hub_root").withColumnsRenamed({c: f"{c}_2" for c in ("node", "size", "both", "root")})
 
-    by_own = apart.select("node", "root", "size", "hub", F.explode("own").alias("shingle")).join(
-        others.select("node_2", "root_2", "size_2", "hub", F.explode("own").alias("shingle")), ["hub", "shingle"])
+    rare = rare_shingles(members, apart)
+    by_own = apart.select("node", "hub", "root", "size").join(rare, ["node", "hub"]).join(
+        others.select("node_2", "hub", "root_2", "size_2").join(rare.withColumnRenamed("node", "node_2"), ["node_2", "hub"]), ["hub", "shingle"])
     by_own = by_own.filter((F.col("root") != F.col("root_2")) & similar(F.least("size", "size_2"), F.col("size"), F.col("size_2")))
     # a smaller member than the hub is needed to reach 80 % through the hub's shingles alone
     least = members.groupBy("hub").agg(F.min("size").alias("least"))
