@@ -7,9 +7,10 @@ KLL quantile sketches, a second one joins the limits back and filters.
 
 A source that is largely junk would set itself a limit that lets all of it
 pass. So no limit exceeds the bound of its language: the median of what its
-sources would each allow, however many documents they have, with more room than
-a source gets by its own measures. Only a language's single source has no other
-to be bounded by.
+sources would each allow, with more room than a source gets by its own measures.
+Each source with enough documents to judge by has one vote, however large it is.
+Only a language's single source has no other to be bounded by. ``losing_sources``
+names the sources that lose most of their documents, for someone to look at.
 
 ``with_counts`` adds the measures' counts, ``sketches`` makes a small table
 that can be stored and merged with those of other runs, ``limits`` turns
@@ -99,7 +100,7 @@ def text_counts(text: bytes) -> tuple[int, ...]:
 
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def counts_of(texts: pa.Array) -> pa.Array:
-    rows = [text_counts(t) for t in utf8(texts)]
+    rows = [text_counts(t) for start in range(0, len(texts), 256) for t in utf8(texts.slice(start, 256))]
     columns = zip(*rows, strict=True) if rows else [[]] * len(COUNTS)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(COUNTS))
 
@@ -146,7 +147,7 @@ def limits(sketched: DataFrame) -> DataFrame:
     own = level(sources, "own")
     lang = level(sketched.groupBy("lang").agg(*merged), "wide").withColumnRenamed("lang", "of")
     # of two sources the stricter one counts
-    bounds = sources.select("lang", *[upper(m, ROOM) for m in MEASURES]).groupBy(F.col("lang").alias("bounded")).agg(
+    bounds = sources.filter(F.col("docs") >= LEAST_DOCUMENTS).select("lang", *[upper(m, ROOM) for m in MEASURES]).groupBy(F.col("lang").alias("bounded")).agg(
         F.struct(*[F.percentile_approx(m, 0.5).alias(m) for m in MEASURES]).alias("bound"))
     whole = level(sketched.agg(*merged).filter("docs > 0"), "whole").first()
     rest = [float(whole["whole"][m]) if whole else 0.0 for m in MEASURES]
@@ -172,6 +173,13 @@ def judged(counted: DataFrame, upper: DataFrame) -> DataFrame:
         "row", "n", base_failed().alias("base_failed"), kept.alias("kept"), *[f"max_{m}" for m in MEASURES])
 
 
+def losing_sources(verdicts: DataFrame) -> DataFrame:
+    """``lang, source, docs, kept`` of the sources that keep less than half of the documents judged by their measures."""
+    judged_by_measures = verdicts.filter("NOT base_failed").select("row.lang", "row.source", F.col("kept").cast("int").alias("kept"))
+    counts = judged_by_measures.groupBy("lang", "source").agg(F.count("*").alias("docs"), F.sum("kept").alias("kept"))
+    return counts.filter(2 * F.col("kept") < F.col("docs"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, limits and verdict of every document."""
     counted = saved(with_counts(table(spark, tables_dir, "documents"), "doc_id"), "quality-counts")
