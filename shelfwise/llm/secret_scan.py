@@ -98,15 +98,15 @@ def scan_new(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) ->
     due.select("blob", F.col("due").alias("rules"), F.concat(*found).alias("spans")).write.mode("append").parquet(path)
 
 
-def findings(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``row`` and ``spans`` for every row of ``versions``, from the ledger."""
+def findings(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, keep: tuple[str, ...] = ("*",)) -> DataFrame:
+    """``row``, with the columns in ``keep``, and ``spans`` for every row of ``versions``, from the ledger."""
     current = {r.kind: r.key for r in rules}
     # a row of the ledger holds the spans of the rules it names; those of outdated versions don't count
     valid = lambda s: F.arrays_overlap("rules", F.array(*[F.when(s["kind"] == k, F.lit(v)).otherwise(F.lit("")) for k, v in current.items()]))
     found = _ledger(versions.sparkSession, path).filter(F.size("spans") > 0).select(
         F.col("blob").alias("found_blob"), F.explode(F.filter("spans", valid)).alias("span"))
     found = found.groupBy("found_blob").agg(F.collect_set("span").alias("spans"))
-    rows = versions.select(F.struct("*").alias("row"), blob_of(F.col("text")).alias("blob"))
+    rows = versions.select(F.struct(*keep).alias("row"), blob_of(F.col("text")).alias("blob"))
     return rows.join(found, F.col("blob") == F.col("found_blob"), "left").select(
         "row", F.coalesce("spans", F.array().cast(ArrayType(_SPAN))).alias("spans"))
 
@@ -122,7 +122,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document, scanned into a new ledger."""
     docs, path = table(spark, tables_dir, "documents").select("doc_id", "text"), new_ledger(spark)
     scan_new(docs, path)
-    rows = findings(docs, path)
+    rows = findings(docs, path, keep=("doc_id",))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
     return rows.select("row.doc_id", *map(count, BASE), digest_of(listed(base, "start", "order")).alias("base_sha256"),
