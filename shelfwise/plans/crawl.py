@@ -410,8 +410,9 @@ def listing_page_seeds(spark: SparkSession, tables_dir: str, last_page: int | No
     """Numbered listing URLs of every stored category, each marked with its stored outcome.
 
     Page 1 is the category URL itself and page ``n`` is ``<category>/page/n/``;
-    the range runs to ``last_page``, or by default to one past the highest page
-    number stored for the category (the next page a crawl would request).
+    the range runs to ``last_page``, or by default to one past the last page up to
+    which all are stored (the next page a crawl would request). A stray URL with a
+    huge page number adds no seeds.
     ``outcome`` is ``ok``, ``failed`` (latest fetch not status 200) or ``not_stored``.
     """
     from shelfwise.functions.urls import seed_page_urls
@@ -420,12 +421,15 @@ def listing_page_seeds(spark: SparkSession, tables_dir: str, last_page: int | No
     paged = latest.select(
         F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 1).alias("base"),
         F.regexp_extract("url", r"^(.*)/page/(\d+)/$", 2).alias("n"),
-    ).filter(F.col("base") != "").groupBy("base").agg(F.max(F.col("n").try_cast("int")).alias("max_n"))
+    ).filter(F.col("base") != "").select("base", F.col("n").try_cast("bigint").alias("n")).filter("n >= 2").distinct()
+    # in an unbroken run from page 2 on, the k-th page is number k + 1
+    nth = F.row_number().over(Window.partitionBy("base").orderBy("n"))
+    paged = paged.withColumn("nth", nth).filter("n = nth + 1").groupBy("base").agg(F.max("nth").alias("more"))
     cats = latest.filter(url_path(F.col("url")).rlike(CATEGORY_PATH)).select(
         F.col("url").alias("category_url"), F.regexp_replace("url", "/$", "").alias("base")).distinct()
     cats = cats.join(paged, "base", "left").select(
         "category_url", F.concat(F.col("base"), F.lit("/page/%d/")).alias("template"),
-        F.coalesce(F.col("max_n"), F.lit(1)).alias("max_n"))
+        (F.coalesce("more", F.lit(0)) + 1).alias("max_n"))
     if last_page is None:
         seeds = cats.select("*", F.explode(F.sequence(F.lit(1), F.col("max_n") + 1)).alias("page_no")).withColumn(
             "url", F.when(F.col("page_no") == 1, F.col("category_url")).otherwise(

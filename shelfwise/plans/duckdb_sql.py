@@ -358,10 +358,15 @@ cats AS (
   FROM latest
   WHERE regexp_matches(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), '^/c/[^/]+/?$')
 ),
+numbered AS (
+  SELECT DISTINCT regexp_extract(url, '^(.*)/page/(\d+)/$', 1) AS base,
+         TRY_CAST(regexp_extract(url, '^(.*)/page/(\d+)/$', 2) AS BIGINT) AS n
+  FROM latest WHERE regexp_extract(url, '^(.*)/page/(\d+)/$', 1) <> ''
+),
 paged AS (
-  SELECT regexp_extract(url, '^(.*)/page/(\d+)/$', 1) AS base,
-         max(CAST(regexp_extract(url, '^(.*)/page/(\d+)/$', 2) AS INTEGER)) AS max_n
-  FROM latest WHERE regexp_extract(url, '^(.*)/page/(\d+)/$', 1) <> '' GROUP BY 1
+  SELECT base, max(n) AS max_n
+  FROM (SELECT base, n, row_number() OVER (PARTITION BY base ORDER BY n) AS nth FROM numbered WHERE n >= 2)
+  WHERE n = nth + 1 GROUP BY base
 ),
 seeds AS (
   SELECT c.category_url, c.base, s.page_no

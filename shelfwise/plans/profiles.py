@@ -511,48 +511,10 @@ def ware_header_first(pages: DataFrame) -> DataFrame:
     return conform(feats, BRAND14, values, keys=("page_id", "error"), missing_token=None)
 
 
-# Running-text labels: product code and colour up to a line break or the end.
-PRODUCT_CODE = r"(?iU)Product Code:\s*(\S+)"
-COLOUR_TEXT = r"(?iU)Colour:\s*(.+?)(?=<br|$)"
-
 # Label tokens that route a specification row to a field; the first token found wins.
 LABEL_TOKENS = [("material", "material"), ("pattern", "pattern code"), ("ean_code", "ean"), ("barcode", "barcode")]
 
 
-def ware_attribute_text(pages: DataFrame) -> DataFrame:
-    """Code and colour parsed from running text; specification rows routed to fields by label tokens."""
-    feats = extract(pages, [H1_OWN, SPAN_SKU, OG_IMAGE, *_wp_images(),
-                            pick("description", (S("div", classes=("description",)),), "text", mode="first"),
-                            pick("body_text", (S("body"),), "text", mode="first"), "rows"])
-    pairs = F.filter(header_text_pairs(F.col("rows")), lambda r: r["label"].isNotNull())
-
-    def route(r):
-        low = F.lower(r["label"])
-        expr = None
-        for field, token in LABEL_TOKENS:
-            expr = F.when(low.contains(token), F.lit(field)) if expr is None else expr.when(low.contains(token), F.lit(field))
-        return F.struct(expr.alias("field"), r["value"].alias("value"))
-
-    routed = F.transform(pairs, route)
-
-    def last_for(field):
-        return F.try_element_at(F.filter(routed, lambda r: r["field"] == field), F.lit(-1))["value"]
-
-    text = F.col("body_text")
-    code = F.coalesce(group(text, PRODUCT_CODE), F.col("span_sku"))
-    colour_spec = lookup(spec_map_of(header_text_pairs(F.col("rows")), lower=True), ["colour", "color"])
-    values = {
-        "name": F.col("h1"), "item_sku": code, "manufacturer": code,
-        "image_link": first_nonempty(F.col("img_src"), F.col("img_data_src"), F.col("og_image")),
-        "overview": collapse_ws(F.col("description")),
-        "color": F.coalesce(nonempty(py_strip(group(text, COLOUR_TEXT))), colour_spec),
-        **{f: last_for(f) for f, _ in LABEL_TOKENS},
-        "product_url": F.col("url"),
-    }
-    values["upc_barcode"] = values.pop("barcode")
-    return conform(feats, WARE21, values, keys=("page_id", "error"))
-
-
 def ware_header_joined(pages: DataFrame) -> DataFrame:
     """Every text after header cells naming an attribute, comma-joined."""
     feats = extract(pages, [H1_OWN, OG_IMAGE, META_DESC, "ldjson", "th_next"])
@@ -772,20 +734,6 @@ def ware_vendor_full(pages: DataFrame, cards: DataFrame) -> DataFrame:
     return conform(feats, VENDOR18, v, keys=("page_id", "error"))
 
 
-def ware_search_result(pages: DataFrame) -> DataFrame:
-    """One vendor number fills the SKU, model and manufacturer columns."""
-    feats = _vendor_feats(pages).withColumn("card", F.lit(None).cast("struct<category:string,image:string>"))
-    v = _vendor_values(feats)
-    values = {
-        "name": v["name"], "item_sku": v["mfr"], "model_number": v["mfr"], "manufacturer": v["mfr"],
-        "image_link": v["image_link"], "overview": v["overview"], "material": v["material"], "color": v["color"],
-        "pattern": v["pattern"], "length": v["length"], "width": v["width"], "height": v["height"],
-        "volume_capacity": v["capacity"], "diameter": v["diameter"], "country_of_origin": v["country_of_origin"],
-        "product_url": F.col("url"),
-    }
-    return conform(feats, WARE21, values, keys=("page_id", "error"))
-
-
 # Script variable of a storefront: the JSON object after 'var BCData = '.
 BC_DATA = r"(?s)var BCData = (\{.*?\});"
 
@@ -961,10 +909,6 @@ def item_jsonld(pages: DataFrame) -> DataFrame:
     return conform(feats, ITEM18, v, keys=("page_id", "error"))
 
 
-# The data-layer script variable: the JSON array body after 'var dlObjects=['.
-DATALAYER = r"(?s)var dlObjects=\[(.*?)\];"
-
-
 def item_datalayer(pages: DataFrame) -> DataFrame:
     """Script data layer first, then JSON-LD, then meta tags."""
     feats = extract(pages, [
@@ -974,11 +918,7 @@ def item_datalayer(pages: DataFrame) -> DataFrame:
         pick("description", (S("div", classes=("description",)),), "text", mode="first"), META_DESC,
     ])
     script = F.array_join(F.col("scripts"), "\n")
-    body = group(script, DATALAYER)
-    arr = F.concat(F.lit("["), body, F.lit("]"))
-    parsed = F.when(F.try_parse_json(arr).isNotNull(), F.from_json(arr, "array<string>"))
-    detail = F.try_element_at(F.filter(parsed, lambda i: jget(i, "$.ecommerce.detail.products[0]").isNotNull()), F.lit(1))
-    prod = jget(detail, "$.ecommerce.detail.products[0]")
+    prod = datalayer_product(script)
     p = jsonld_product(F.col("ldjson"))
     item = jget(prod, "$.id")
     item_or_ld = F.coalesce(item, jget(p, "$.sku"))
@@ -994,32 +934,6 @@ def item_datalayer(pages: DataFrame) -> DataFrame:
     return conform(feats, ITEM18, v, keys=("page_id", "error"))
 
 
-def item_microdata(pages: DataFrame) -> DataFrame:
-    """Microdata SKU, part number from a header table, multi-line description, stock element."""
-    feats = extract(pages, [
-        TITLE, pick("name", (S("h1"),), "text", mode="first"), OG_IMAGE, "th_next", "breadcrumb",
-        pick("itemprop_sku", (S(attrs=(("itemprop", "=", "sku"),)),), "text", mode="first"),
-        pick("itemprop_sku_content", (S(attrs=(("itemprop", "=", "sku"),)),), "attr:content"),
-        pick("mfr_text", (S("p", classes=("mfr",)),), "text", mode="first"),
-        pick("lines", (S("div", id="overview"), S("li")), "text", mode="all"),
-        pick("desc_lines", (S("div", classes=("description",)), S("p")), "text", mode="all"),
-        pick("stock_text", (S(classes=("stock",)),), "text", mode="first"),
-    ])
-    title_name = nonempty(py_strip(F.substring_index(F.col("title"), "|", 1)))
-    name = F.coalesce(title_name, F.col("name"))
-    part = F.coalesce(nonempty(py_strip(first_labeled(F.col("th_next"), "part"))),
-                      nonempty(group(F.col("mfr_text"), LABELED_CODE)))
-    item = first_nonempty(F.col("itemprop_sku"), F.col("itemprop_sku_content"))
-    lines = F.concat(F.coalesce(F.col("lines"), F.array()), F.coalesce(F.col("desc_lines"), F.array()))
-    crumbs = html_crumbs(F.coalesce(F.col("breadcrumb"), F.array().cast("array<string>")), F.col("name"))
-    stock = F.coalesce(stock_by_element(F.col("stock_text")), F.struct(
-        F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("in_stock"),
-        F.lit("No").alias("inactive")))
-    v = _item_values(item, part, name, F.col("og_image"), stock, F.lit(None), crumbs,
-                     nonempty(F.array_join(lines, "\n")))
-    return conform(feats, ITEM18, v, keys=("page_id", "error"))
-
-
 # -- stock status by site dialect ----------------------------------------------------------------------
 # Which stock signals each shop's pages carry: a bold stock text, JSON-LD offers, a data layer
 # or a stock element.
@@ -1072,19 +986,16 @@ PROFILES = {
     "ware_alias_table": Profile(ware_alias_table, "WARE21", ("dishhall",)),
     "ware_basic": Profile(ware_basic, "WARE21", ("platewise",)),
     "ware_header_first": Profile(ware_header_first, "BRAND14", ("platewise",)),
-    "ware_attribute_text": Profile(ware_attribute_text, "WARE21", ("dishhall",)),
     "ware_header_joined": Profile(ware_header_joined, "WARE21", ("platewise",)),
     "ware_table_and_list": Profile(ware_table_and_list, "WARE21", ("dishhall",)),
     "ware_compare_grid": Profile(ware_compare_grid, "WARE21", ("servestock",)),
     "ware_vendor_category": Profile(ware_vendor_category, "VENDOR15", ("cuphouse",), needs_cards=True),
-    "ware_search_result": Profile(ware_search_result, "WARE21", ("cuphouse",)),
     "ware_vendor_full": Profile(ware_vendor_full, "VENDOR18", ("cuphouse",), needs_cards=True),
     "ware_storefront": Profile(ware_storefront, "WARE21", ("platewise",)),
     "item_labeled_ids": Profile(item_labeled_ids, "ITEM18", ("servestock",)),
     "item_price_list": Profile(item_price_list, "PRICE3", ("servestock",)),
     "item_jsonld": Profile(item_jsonld, "ITEM18", ("moldworks",)),
     "item_datalayer": Profile(item_datalayer, "ITEM18", ("servestock",)),
-    "item_microdata": Profile(item_microdata, "ITEM18", ("cuphouse",)),
 }
 
 
@@ -1124,7 +1035,6 @@ extract_bake_marketplace = _job("bake_marketplace")
 extract_ware_alias_table = _job("ware_alias_table")
 extract_ware_basic = _job("ware_basic")
 extract_ware_header_first = _job("ware_header_first")
-extract_ware_attribute_text = _job("ware_attribute_text")
 extract_ware_header_joined = _job("ware_header_joined")
 extract_ware_table_and_list = _job("ware_table_and_list")
 
@@ -1138,9 +1048,7 @@ def extract_ware_popup_card(spark: SparkSession, tables_dir: str, site: str = "g
 
 extract_ware_compare_grid = _job("ware_compare_grid")
 extract_ware_vendor_category = _job("ware_vendor_category")
-extract_ware_search_result = _job("ware_search_result")
 extract_ware_vendor_full = _job("ware_vendor_full")
-extract_ware_storefront = _job("ware_storefront")
 extract_item_labeled_ids = _job("item_labeled_ids")
 def extract_item_price_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Title, item number and price per product page, also saved as a fully quoted price list CSV."""
@@ -1153,7 +1061,6 @@ def extract_item_price_list(spark: SparkSession, tables_dir: str, out_dir: str |
     return records
 extract_item_jsonld = _job("item_jsonld")
 extract_item_datalayer = _job("item_datalayer")
-extract_item_microdata = _job("item_microdata")
 
 
 def stock_status(spark: SparkSession, tables_dir: str, dialects: dict = STOCK_DIALECTS) -> DataFrame:
@@ -1192,7 +1099,7 @@ def search_api_records(spark: SparkSession, tables_dir: str, site: str = "bakema
     items = payloads.select("page_id", "url", F.posexplode(api_items(F.col("html"))).alias("pos", "item"))
     m = F.from_json("item", "map<string,string>")
     from_api = items.select("page_id", "url", "pos", m.alias("m")).select(
-        "page_id", F.col("pos").cast("int").alias("pos"), F.lit("api").alias("origin"),
+        "page_id", F.col("pos").cast("bigint").alias("pos"), F.lit("api").alias("origin"),
         first_nonempty(F.col("m")["name"], F.col("m")["title"]).alias("name"),
         api_image(first_nonempty(F.col("m")["image_uri"], F.col("m")["image"], F.col("m")["image_url"])).alias("image"),
         first_nonempty(F.col("m")["url"], F.col("m")["pdp_url"]).alias("link"),
@@ -1201,7 +1108,7 @@ def search_api_records(spark: SparkSession, tables_dir: str, site: str = "bakema
     saved = html_pages(web).filter(F.col("url").contains("/search"))
     cards = dom_pass(saved, ["cards"], keep=("page_id",))
     from_pages = cards.select("page_id", F.posexplode("cards").alias("pos", "c")).select(
-        "page_id", F.col("pos").cast("int").alias("pos"), F.lit("saved_page").alias("origin"),
+        "page_id", F.col("pos").cast("bigint").alias("pos"), F.lit("saved_page").alias("origin"),
         py_strip(F.coalesce(F.col("c.h3"), F.col("c.title"))).alias("name"), api_image(F.col("c.image")).alias("image"),
         F.col("c.abs").alias("link"), F.lit(None).cast("string").alias("description"),
     )
@@ -1239,7 +1146,7 @@ def with_snapshot_fallback(spark: SparkSession, tables_dir: str, records: DataFr
     # at most one row per shop, so the semi-join side is bounded by the shop count
     snaps = snaps.join(F.broadcast(failed.withColumnRenamed("site", "feed_name")), "feed_name", "left_semi")
     snap_rows = snaps.select(
-        F.lit(None).cast("bigint").alias("page_id"), F.col("snapshot_id").cast("int").alias("pos"),
+        F.lit(None).cast("bigint").alias("page_id"), F.col("snapshot_id").alias("pos"),
         F.lit("snapshot").alias("origin"), "sku", "name", "image_link", "overview", "product_url",
     )
     return records.unionByName(snap_rows)

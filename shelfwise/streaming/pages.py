@@ -50,29 +50,29 @@ def _run(query_df: DataFrame, write, checkpoint: str, once: bool = True):
 
 # -- first links -----------------------------------------------------------------------
 def first_link_updates(pages: DataFrame, marker: str = "/product/") -> DataFrame:
-    """Per resolved product URL, the earliest (fetched_at, page_id) linking to it."""
+    """Per resolved product URL, the earliest (fetched_at, page_id) linking to it, and whether this micro-batch met it first."""
     ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
     links = dom_pass(ok, ["links"], keep=("page_id", "url", "fetched_at"))
-    found = links.select("page_id", "fetched_at", F.explode("links").alias("l")).filter(F.col("l.href").contains(marker))
-    return found.groupBy(drop_query_fragment(F.col("l.abs")).alias("product_url")).agg(
-        F.min(F.struct("fetched_at", "page_id")).alias("first")
+    found = links.select("page_id", "fetched_at", F.current_timestamp().alias("batch_time"), F.explode("links").alias("l"))
+    return found.filter(F.col("l.href").contains(marker)).groupBy(drop_query_fragment(F.col("l.abs")).alias("product_url")).agg(
+        F.min(F.struct("fetched_at", "page_id")).alias("first"),
+        # the time is the same for a whole micro-batch, also when it is replayed
+        (F.min("batch_time") == F.max("batch_time")).alias("new"),
     )
 
 
 def _new_url_writer(base: str):
-    """Write a batch's changed URLs under ``batches`` and those that no earlier batch wrote under ``new_urls``.
+    """Write a batch's changed URLs under ``batches`` and those seen for the first time under ``new_urls``.
 
-    A replayed batch compares itself only with the batches before it and
-    rewrites its own folders, so it neither loses nor repeats a URL.
+    The stream's state knows which URLs are new, so no batch reads what
+    earlier ones wrote. A replayed batch rewrites its own folders, so it
+    neither loses nor repeats a URL.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, f"{base}/batches/batch={batch_id}"
+        folder = f"{base}/batches/batch={batch_id}"
         batch.write.mode("overwrite").parquet(folder)
-        new = spark.read.schema(batch.schema).parquet(folder)
-        if batch_id:
-            earlier = spark.read.schema("product_url string, batch bigint").parquet(f"{base}/new_urls")
-            new = new.join(earlier.filter(F.col("batch") < batch_id), "product_url", "left_anti")
-        new.write.mode("overwrite").parquet(f"{base}/new_urls/batch={batch_id}")
+        new = batch.sparkSession.read.schema(batch.schema).parquet(folder).filter("new")
+        new.select("product_url", "first").write.mode("overwrite").parquet(f"{base}/new_urls/batch={batch_id}")
 
     return write
 
