@@ -289,15 +289,16 @@ def conform(df: DataFrame, layout: list[str], values: dict, keys=("page_id",), m
 
 
 # -- page inputs ------------------------------------------------------------------------------------
-def product_pages(spark: SparkSession, tables_dir: str, sites, marker: str = "/product/") -> DataFrame:
-    """Status-200 product pages of the given shops: ``page_id, site, url, html``.
+def product_pages(spark: SparkSession, tables_dir: str, sites=None, marker: str = "/product/") -> DataFrame:
+    """Status-200 product pages of the given shops, else of all: ``page_id, site, url, html``.
 
     Every such fetch gives a record, also one whose body is empty or not
     HTML (its fields are then missing).  The site, status and URL filters
     reach the Parquet scan; only five columns are read.
     """
     pages = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "status", "html")
-    pages = pages.filter(F.col("site").isin(list(sites)) & (F.col("status") == 200) & F.col("url").contains(marker))
+    pages = pages.filter((F.col("status") == 200) & F.col("url").contains(marker))
+    pages = pages if sites is None else pages.filter(F.col("site").isin(list(sites)))
     return pages.select("page_id", "site", "url", "html")
 
 

@@ -17,7 +17,7 @@ from shelfwise.functions import dom
 from shelfwise.functions.markup import labeled_text, product_properties, script_value
 from shelfwise.functions.text import collapse_ws, py_strip, truncate_text
 from shelfwise.operators.dom_pass import Feature, dom_pass, pick, rule_feature
-from shelfwise.plans.pages import drop_query_fragment
+from shelfwise.plans.pages import drop_query_fragment, lower_host
 from shelfwise.plans.profiles import (
     H1_OWN, ITEM18, LABEL_TOKENS, WARE21, _item_values, _vendor_feats, _vendor_values, conform, extract, first_labeled,
     first_nonempty, jget, lookup, nonempty, product_pages, split_rejects, stock_by_element,
@@ -201,19 +201,19 @@ def extract_ware_attribute_text(spark: SparkSession, tables_dir: str, site: str
 
 
 # -- search results --------------------------------------------------------------------------------
-def searched_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``target, searched``: the product URLs that stored searches led to or list, and what was searched for.
-
-    Of several searches that lead to one product, the latest counts.
-    """
-    web = read_table(spark, tables_dir, "web_pages").select("page_id", "url", "final_url", "status", "fetched_at", "html")
-    searches = html_pages(web).filter(F.col("url").contains("/search?"))
-    links = dom_pass(searches, ["links"], keep=("page_id", "url", "final_url", "fetched_at"))
-    targets = F.concat(F.array("final_url"), F.transform(F.coalesce("links", F.array()), lambda x: x["abs"]))
-    found = links.select("page_id", "url", "fetched_at", F.explode(targets).alias("target")).filter(F.col("target").contains("/product/"))
+def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored searches with a page, and what was searched for."""
+    web = read_table(spark, tables_dir, "web_pages").select("page_id", "site", "url", "final_url", "status", "fetched_at", "html")
     query = F.try_url_decode(F.regexp_extract("url", r"[?&](?:q|query|keyword)=([^&#]*)", 1))
-    return found.groupBy(drop_query_fragment(F.col("target")).alias("target")).agg(
-        F.max_by(query, F.struct("fetched_at", "page_id")).alias("searched"))
+    return html_pages(web).filter(F.col("url").contains("/search?")).withColumn("searched", query)
+
+
+def searched_products(searches: DataFrame) -> DataFrame:
+    """``target, searched``: the product URLs that searches list, with what the latest of these searches was for."""
+    links = dom_pass(searches, ["links"], keep=("page_id", "url", "fetched_at", "searched"))
+    found = links.select("page_id", "fetched_at", "searched", F.explode("links").alias("link")).filter(F.col("link.abs").contains("/product/"))
+    return found.groupBy(lower_host(drop_query_fragment(F.col("link.abs"))).alias("target")).agg(
+        F.max_by("searched", F.struct("fetched_at", "page_id")).alias("searched"))
 
 
 def search_result_records(pages: DataFrame) -> DataFrame:
@@ -233,10 +233,17 @@ def search_result_records(pages: DataFrame) -> DataFrame:
 
 
 def extract_ware_search_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the product pages that stored searches found, whatever shop they are from."""
-    sites = [r.site for r in read_table(spark, tables_dir, "web_pages").filter(F.col("url").contains("/search?")).select("site").distinct().collect()]
-    pages = product_pages(spark, tables_dir, sites)
-    # ids and URLs meet first, so that only the bodies of found pages are read into the DOM pass
-    found = pages.select("page_id", drop_query_fragment(F.col("url")).alias("target")).join(
-        searched_products(spark, tables_dir), "target").select(F.col("page_id").alias("of"), "searched")
-    return split_rejects(spark, search_result_records(pages.join(found, F.col("page_id") == F.col("of")).drop("of")), "ware_search_result")
+    """Records of the product pages that stored searches found, whatever shop they are from.
+
+    A search for a single product often lands on its page, which is then what
+    was stored for it. The other pages are those that searches list.
+    """
+    searches = _searches(spark, tables_dir)
+    landed = searches.filter(F.col("final_url").contains("/product/")).select(
+        "page_id", "site", F.col("final_url").alias("url"), "html", "searched")
+    pages = product_pages(spark, tables_dir)
+    # ids and URLs meet first, so that only the bodies of found pages reach the DOM pass
+    found = pages.select("page_id", lower_host(drop_query_fragment(F.col("url"))).alias("target")).join(
+        searched_products(searches), "target").select(F.col("page_id").alias("of"), "searched")
+    listed = pages.join(found, F.col("page_id") == F.col("of")).select(*landed.columns)
+    return split_rejects(spark, search_result_records(landed.unionByName(listed)), "ware_search_result")

@@ -38,3 +38,16 @@ def test_new_links_stream_unique_and_earliest(spark, sf0001):
     assert len(rows) == len({r.product_url for r in rows})
     restarted = streams.new_product_links_stream(spark, tables, out_dir=out, max_files=1).collect()
     assert sorted(map(tuple, restarted)) == sorted(map(tuple, rows))
+
+
+def test_urls_are_new_once(spark, sf0001):
+    tables = tempfile.mkdtemp(prefix="shelfwise-stream-in-")
+    split_pages(spark, sf0001, tables)
+    out = tempfile.mkdtemp(prefix="shelfwise-stream-out-")
+    rows = streams.new_product_links_stream(spark, tables, out_dir=out, max_files=1).count()
+    # one more file, with pages that link to nothing new
+    spark.read.parquet(f"{sf0001}/web_pages.parquet").limit(50).write.parquet(f"{tables}/web_pages_late.parquet")
+    streams.new_product_links_stream(spark, tables, out_dir=out, max_files=1)
+    new = spark.read.parquet(f"{out}/new_urls")
+    assert new.count() == new.select("product_url").distinct().count() == rows
+    assert new.select("batch").distinct().count() > 1

@@ -84,9 +84,9 @@ def test_only_found_pages_give_search_results(spark, table_dir):
     row = lambda i, url, final, day, html: (
         f"({i}L, 'shop', 'https://s.example.com{url}', 'https://s.example.com{final}', 200, {at.format(day)}, '{html}')")
     rows = ", ".join([
-        row(1, "/search?q=SN%201", "/search?q=SN%201", 1, '<a href="/product/a/?x=1">A</a>'), row(2, "/search?q=SN2", "/product/b/", 2, "<h1>B</h1>"),
+        row(1, "/search?q=SN%201", "/search?q=SN%201", 1, '<a href="/product/a/?x=1">A</a><a href="/product/b/">B</a>'), row(2, "/search?q=SN2", "/product/d/", 2, "<h1>D</h1>"),
         row(3, "/product/a/", "/product/a/", 1, "<h1>A</h1>"), row(4, "/product/b/", "/product/b/", 1, '<h1>B</h1><p class="mfr">MFR: QQ-2</p>'),
         row(5, "/product/c/", "/product/c/", 1, "<h1>C</h1>")])
     spark.sql(f"SELECT * FROM VALUES {rows} AS t(page_id, site, url, final_url, status, fetched_at, html)").write.parquet(f"{table_dir}/web_pages.parquet")
     got = {r.page_id: (r.name, r.item_sku, r.model_number, r.manufacturer) for r in templates.extract_ware_search_result(spark, table_dir).collect()}
-    assert got == {3: ("A", "SN 1", "SN 1", "SN 1"), 4: ("B", "QQ-2", "QQ-2", "QQ-2")}
+    assert got == {2: ("D", "SN2", "SN2", "SN2"), 3: ("A", "SN 1", "SN 1", "SN 1"), 4: ("B", "QQ-2", "QQ-2", "QQ-2")}

@@ -91,6 +91,13 @@ def test_listing_page_seeds(spark, table_dir):
     assert capped.filter(capped.category_url == a).count() == 2
 
 
+def test_a_stray_page_number_adds_no_seeds(spark, table_dir):
+    rows = [page(i, f"{HOST}/c/pans{path}", "<p>x</p>") for i, path in enumerate(("", "/page/2/", "/page/2147483647/", "/page/99999999999/"))]
+    write_tables(spark, table_dir, web_pages=(rows, PAGES_SCHEMA))
+    got = sorted((r.page_no, r.outcome) for r in crawl.listing_page_seeds(spark, table_dir).collect())
+    assert got == [(1, "ok"), (2, "ok"), (3, "not_stored")]
+
+
 def test_listing_context_names_come_from_latest_fetch(spark, table_dir):
     cards = ("<html><body><a class='product-link' href='/product/p1/?ref=a'><span class='title'>Card One</span></a>"
              "<a class='product-link' href='/product/p2/'><span class='title'>Card Two</span></a></body></html>")

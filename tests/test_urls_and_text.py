@@ -93,6 +93,22 @@ def test_ranked_feeds_and_quoted_csv(spark):
     assert list(csv.reader(raw.splitlines()))[1] == ["Pan 'big'", "1", "$5,00"]
 
 
+def test_ranked_feeds_keep_text_and_skip_what_cannot_be_read(spark):
+    """The unreadable file holds made-up bytes that are no text."""
+    folder = tempfile.mkdtemp(prefix="shelfwise ranked-")
+    os.makedirs(f"{folder}/one")
+    files_of = {"one/part-0.csv": b'sku,name,upc\n001," a ""b""\nc ",N/A\n001," a ""b""\nc ",N/A\n', "two.csv": b"name,sku\nTwo,2\n", "three.csv": b"\x89PNG\x00\xff\n",
+                "four.csv": b"", "unlisted.csv": b"sku\n9\n"}
+    for name, data in files_of.items():
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(data)
+    listed = {"b": f"file://{folder}/two.csv", "gone": f"{folder}/gone", "bad": f"{folder}/three.csv", "empty": f"{folder}/four.csv", "a": f"{folder}/one"}
+    got = files.read_ranked_feeds(spark, listed, ["sku", "name", "upc", "color"])
+    assert got.columns == ["source_rank", "feed_name", "row_no", "sku", "name", "upc", "color"]
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "b", 1, "2", "Two", None, None), (5, "a", 1, "001", ' a "b"\nc ', None, None), (5, "a", 2, "001", ' a "b"\nc ', None, None)]
+
+
 def test_scan_page_files(spark):
     folder = tempfile.mkdtemp(prefix="shelfwise-pages-")
     with open(os.path.join(folder, "p.html"), "wb") as fh:
