@@ -10,6 +10,8 @@ Per-page work never shuffles; only cross-page dedup or joins do.
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,48 +36,46 @@ def html_features(spark: SparkSession, tables_dir: str, features, keep=("page_id
     return dom_pass(pages, features, keep=keep)
 
 
-# Written link tables of this process, by table folder and input file versions.
-_LINK_TABLES: dict = {}
-
-
-def _input_version(spark: SparkSession, files: list[str]) -> tuple:
-    """Paths, sizes and modification times of a table's files (read from the file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        out.append((f, st.getLen(), st.getModificationTime()))
-    return tuple(out)
-
-
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+# The link index of each table folder, by session.
+_LINK_INDEXES: dict = {}
+_LINKS = "page_id bigint, url string, pos int, href string, abs string, cls string, rel string"
+_FILES = "file string, modified timestamp, part string"
 
 
 def page_links_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per a-with-href of every status-200 HTML page: ``page_id, url, pos, href, abs, cls, rel``.
 
     The link-graph jobs (discovery, frontier, walks, listings) all start from
-    this table, so it is parsed once and written to the checkpoint folder;
-    later jobs of the same session reuse it while the page table's files are
-    unchanged.
+    this table. It is an index that grows by page file: each call parses the
+    files that are new or changed since the last one, adds their links as a
+    part of their own, and then lists the files with that part. Links count
+    only if their file is listed with its present time, so those of changed or
+    deleted files, and of a part that was never finished, drop out.
     """
-    pages = read_table(spark, tables_dir, "web_pages")
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), _input_version(spark, pages.inputFiles()))
-    path = _LINK_TABLES.get(key)
-    if path is None or not _exists(spark, path):
-        src = html_pages(pages.select("page_id", "url", "html", "status"))
-        feats = dom_pass(src, ["links"], keep=("page_id", "url"))
-        rows = feats.select("page_id", "url", F.posexplode("links").alias("pos", "l")).select(
-            "page_id", "url", F.col("pos").cast("int").alias("pos"), "l.href", "l.abs", "l.cls", "l.rel")
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if key not in _LINK_INDEXES:
         path = work_dir(spark, "page_links")
-        rows.write.mode("overwrite").parquet(path)
-        _LINK_TABLES[key] = path
-    return spark.read.parquet(path)
+        spark.createDataFrame([], _FILES).write.parquet(f"{path}/files")
+        spark.createDataFrame([], f"{_LINKS}, {_FILES}").write.parquet(f"{path}/links")
+        _LINK_INDEXES[key] = path
+    path = _LINK_INDEXES[key]
+    named = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified")]
+    pages = read_table(spark, tables_dir, "web_pages")
+    # reads no page, only the files' names and times
+    present = pages.select(*named).distinct()
+    new = [r.file for r in present.join(spark.read.schema(_FILES).parquet(f"{path}/files"), ["file", "modified"], "left_anti").collect()]
+    if new:
+        part = uuid.uuid4().hex
+        # a filter on file names prunes the scan
+        src = html_pages(pages.select("page_id", "url", "html", "status", *named).filter(F.col("_metadata.file_path").isin(new)))
+        feats = dom_pass(src, ["links"], keep=("page_id", "url", "file", "modified"))
+        rows = feats.select("page_id", "url", "file", "modified", F.posexplode("links").alias("pos", "l")).select(
+            "page_id", "url", F.col("pos").cast("int").alias("pos"), "l.href", "l.abs", "l.cls", "l.rel", "file", "modified", F.lit(part).alias("part"))
+        rows.write.mode("append").parquet(f"{path}/links")
+        present.filter(F.col("file").isin(new)).withColumn("part", F.lit(part)).write.mode("append").parquet(f"{path}/files")
+    listed = spark.read.schema(_FILES).parquet(f"{path}/files").join(present, ["file", "modified"], "left_semi")
+    links = spark.read.schema(f"{_LINKS}, {_FILES}").parquet(f"{path}/links")
+    return links.join(listed, ["file", "modified", "part"], "left_semi").select("page_id", "url", "pos", "href", "abs", "cls", "rel")
 
 
 def last_wins(arr: Column, key: str) -> Column:
