@@ -41,8 +41,8 @@ from shelfwise.session import work_dir
 END = 2
 #: Ids to a block, and ids after which a chunk is closed at the next document's end.
 BLOCK, CHUNK = 65_536, 1_000_000
-#: Words whose ids a worker remembers; as many older ones are kept beside them.
-REMEMBERED = 600_000
+#: Words whose ids a worker remembers, about 200 bytes each; as many older ones are kept beside them.
+REMEMBERED = 200_000
 
 #: The published split pattern of byte-level BPE: no merge crosses these pieces.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
