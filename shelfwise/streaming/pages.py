@@ -125,12 +125,42 @@ def latest_pages_table(spark: SparkSession, batches_dir: str) -> DataFrame:
     )
 
 
+# Parts of the refreshed master that are written on their own.
+BUCKETS = 64
+
+
+def write_changed_buckets(rows: DataFrame, key: str, base: str, buckets: int = BUCKETS) -> DataFrame:
+    """Bring the table at ``base`` up to ``rows``, writing only the buckets of keys whose rows differ; returns the table.
+
+    A digest of every bucket stands beside the table. It is written last, so
+    buckets of a run that was stopped are written again by the next one.
+    """
+    spark = rows.sparkSession
+    placed = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)")))
+    # one row a bucket
+    present = {r.bucket: r.digest for r in placed.groupBy("bucket").agg(digest.alias("digest")).collect()}
+    known, schema = f"{base}/digests", "bucket int, digest string, run timestamp"
+    spark.createDataFrame([], schema).write.mode("append").parquet(known)
+    last = spark.read.schema(schema).parquet(known).groupBy("bucket").agg(F.max_by("digest", "run").alias("digest"))
+    seen = {r.bucket: r.digest for r in last.collect()}
+    changed = [b for b, d in present.items() if seen.get(b) != d]
+    if changed or not seen:
+        placed.filter(F.col("bucket").isin(changed)).repartition("bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{base}/refreshed")
+        done = spark.createDataFrame([(b, present[b]) for b in changed], "bucket int, digest string")
+        done.withColumn("run", F.current_timestamp()).write.mode("append").parquet(known)
+    # a bucket whose keys have all gone keeps its old files
+    return spark.read.schema(placed.schema).parquet(f"{base}/refreshed").filter(F.col("bucket").isin(list(present))).drop("bucket")
+
+
 def resumable_refresh_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """Refresh the tableware master from product pages read as a stream, resumable by checkpoint."""
+    """Refresh the tableware master from product pages read as a stream, resumable by checkpoint.
+
+    Each run writes only the parts of the refreshed master in which a row changed.
+    """
     base = out_dir or work_dir(spark, "refresh_stream")
     _run(latest_page_updates(page_stream(spark, tables_dir, max_files)), _batch_writer(f"{base}/batches"), f"{base}/checkpoint")
     master = read_table(spark, tables_dir, "ware_master")
-    out = apply_refresh(master, latest_pages_table(spark, f"{base}/batches"))
-    out.write.mode("overwrite").parquet(f"{base}/refreshed")
-    return spark.read.parquet(f"{base}/refreshed")
+    return write_changed_buckets(apply_refresh(master, latest_pages_table(spark, f"{base}/batches")), "mfr_catalog_no", base)

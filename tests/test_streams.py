@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -51,3 +53,24 @@ def test_urls_are_new_once(spark, sf0001):
     new = spark.read.parquet(f"{out}/new_urls")
     assert new.count() == new.select("product_url").distinct().count() == rows
     assert new.select("batch").distinct().count() > 1
+
+
+def test_only_buckets_with_changed_rows_are_written(spark):
+    base = tempfile.mkdtemp(prefix="shelfwise-buckets-")
+    schema = "k string, v long, w string"
+    rows = [(f"k{i}", i, None) for i in range(200)] + [(None, 1, None), (None, 1, None)]
+
+    def run(rows):
+        got = streams.write_changed_buckets(spark.createDataFrame(rows, schema), "k", base, buckets=16)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+        files = glob.glob(f"{base}/refreshed/bucket=*/*.parquet")
+        return {f: os.stat(f).st_mtime_ns for f in files}
+
+    first = run(rows)
+    assert run(rows) == first
+    changed = [("k7", -7, "x") if r[0] == "k7" else r for r in rows]
+    second = run(changed)
+    assert len(set(first) - set(second)) == len(set(second) - set(first)) == 1
+    assert run([r for r in changed if r[0] == "k7"])
+    assert run([]) is not None
+    assert run(rows)
