@@ -182,19 +182,23 @@ def measures_from_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stacked feed row with the ``key`` its product is known by, null if it has none, and a usable ``ean``."""
+    rows = ops.stack_feeds(read_table(spark, tables_dir, "feed_records"), _manifest(spark, tables_dir))
+    key = F.when(F.lower("key") != "not found", F.col("key"))
+    ean = py_strip(F.col("ean_code"))
+    return rows.withColumns({
+        "key": F.when(F.col("family") == "bakeware", normalize_sku(key)).otherwise(key),
+        "ean": F.when(ean.rlike("^[0-9]{8,14}$") & ~ean.rlike("^0+$"), ean)})
+
+
 def recover_keys_by_ean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows without a usable key, each with the key that most rows of the same EAN and family carry.
 
     ``candidates`` above 1 means that the EAN stands on rows with different keys.
     """
-    rows = ops.stack_feeds(read_table(spark, tables_dir, "feed_records"), _manifest(spark, tables_dir))
     # a narrow copy, since the rows are read three times
-    rows = cut_lineage(rows.select("file_path", "row_ord", "feed_name", "family", "key", "ean_code"), "feed_keys")
-    key = F.when(F.lower("key") != "not found", F.col("key"))
-    key = F.when(F.col("family") == "bakeware", normalize_sku(key)).otherwise(key)
-    ean = py_strip(F.col("ean_code"))
-    ean = F.when(ean.rlike("^[0-9]{8,14}$") & ~ean.rlike("^0+$"), ean)
-    rows = rows.select("file_path", "row_ord", "feed_name", "family", key.alias("key"), ean.alias("ean"))
+    rows = cut_lineage(keyed_rows(spark, tables_dir).select("file_path", "row_ord", "feed_name", "family", "key", "ean"), "feed_keys")
 
     donors = rows.filter("key IS NOT NULL AND ean IS NOT NULL").groupBy("family", "ean", "key").agg(F.count("*").alias("n"))
     best = donors.groupBy("family", "ean").agg(
