@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 from conftest import write_tables
+from pyspark.sql import functions as F
 
 from shelfwise.functions.text import CSV_NULL_TOKENS
 from shelfwise.plans import feeds, products
@@ -12,9 +13,14 @@ from shelfwise.plans import feeds, products
 NO_VALUE = {t.lower() for t in CSV_NULL_TOKENS}
 
 
-def test_attributes_are_those_most_feeds_agree_on(spark, sf001, table_dir):
+def test_attributes_are_those_most_feeds_agree_on(spark, sf0001, table_dir):
+    """The stored feeds agree, so every third row gets a made-up colour in one of two spellings."""
+    rows = spark.read.parquet(f"{sf0001}/feed_records.parquet")
+    other = F.when(F.col("row_ord") % 2 == 0, "Teal").otherwise("TEAL ")
+    rows.withColumn("color", F.when(F.col("row_ord") % 3 == 0, other).otherwise(F.col("color"))).write.parquet(f"{table_dir}/feed_records.parquet")
+    spark.read.parquet(f"{sf0001}/feed_sources.parquet").write.parquet(f"{table_dir}/feed_sources.parquet")
     spelt, carriers = defaultdict(Counter), defaultdict(set)
-    for r in feeds.keyed_rows(spark, sf001).filter("key IS NOT NULL").collect():
+    for r in feeds.keyed_rows(spark, table_dir).filter("key IS NOT NULL").collect():
         for a in products.ATTRIBUTES:
             value = (r[a] or "").strip()
             if value.lower() not in NO_VALUE | {"not found"}:
@@ -25,7 +31,7 @@ def test_attributes_are_those_most_feeds_agree_on(spark, sf001, table_dir):
         counts = spelt[*product, folded]
         choices[tuple(product)].append((-len(names), -counts.total(), folded, min(counts, key=lambda v: (-counts[v], v)), names))
     want = {(*product, min(c)[3], -min(c)[0], len(set().union(*[x[4] for x in c])), len(c)) for product, c in choices.items()}
-    got = products.consolidate_product_attributes(spark, sf001, table_dir)
+    got = products.consolidate_product_attributes(spark, table_dir, table_dir)
     assert {tuple(r) for r in got.collect()} == want and any(w[-1] > 1 for w in want)
     written = spark.read.parquet(f"{table_dir}/products")
     assert written.count() == len({w[:2] for w in want})
