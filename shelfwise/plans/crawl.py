@@ -279,6 +279,37 @@ def discover_product_pages(spark: SparkSession, tables_dir: str, rules: dict = L
         "site", "product_url", "listings", F.coalesce("stored", F.lit(False)).alias("stored"))
 
 
+def delisted_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product that a listing page ever linked to, and whether its shop has dropped it since.
+
+    A product is delisted when no current listing links to it any more, or when
+    its own page is gone (404 or 410). Only fetches that hold product links
+    count as listings, so blocked and empty pages delist nothing.
+    """
+    columns = ["page_id", "site", "url", "status", "fetched_at", "html"]
+    pages = read_table(spark, tables_dir, "web_pages").select(*columns).unionByName(
+        read_table(spark, tables_dir, "shop_pages").select(*columns))
+    at = F.struct("fetched_at", "page_id")
+    last = cut_lineage(pages.groupBy(lower_host(F.col("url")).alias("url")).agg(F.max_by("status", at).alias("page_status")), "last_status")
+
+    listings = html_pages(pages).filter(~F.col("url").contains("/product/") & ~F.col("url").contains("/search"))
+    links = F.filter("links", lambda l: l["href"].contains("/product/") & l["abs"].isNotNull())
+    products = F.array_distinct(F.transform(links, lambda l: lower_host(drop_query_fragment(l["abs"]))))
+    listings = dom_pass(listings, ["links"], keep=("page_id", "site", "url", "fetched_at")).select(
+        "page_id", "site", lower_host(F.col("url")).alias("url"), "fetched_at", products.alias("products")).filter(F.size("products") > 0)
+    listings = cut_lineage(listings, "listing_fetches")
+
+    gone = F.col("page_status").isin(404, 410)
+    current = listings.groupBy("site", "url").agg(F.max(at)["page_id"].alias("page_id")).join(last.filter(gone), "url", "left_anti")
+    listed = listings.join(current.select("page_id", F.lit(True).alias("current")), "page_id", "left").select(
+        "site", "fetched_at", "current", F.explode("products").alias("product_url"))
+    listed = listed.groupBy("site", "product_url").agg(
+        F.max("fetched_at").alias("last_listed_at"), F.coalesce(F.bool_or("current"), F.lit(False)).alias("listed_now"))
+    return listed.join(last.withColumnRenamed("url", "product_url"), "product_url", "left").select(
+        "site", "product_url", "last_listed_at", "listed_now", "page_status",
+        (~F.col("listed_now") | F.coalesce(gone, F.lit(False))).alias("delisted"))
+
+
 def resolve_landing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each stored search, the product page to read: itself if it landed, else its first result."""
     latest = _latest(spark, tables_dir)

@@ -3,6 +3,7 @@
 ``consolidate_product_attributes`` lets the feeds vote on every attribute of a
 product. ``find_duplicate_master_rows`` lists catalog rows that stand for one
 product, with the columns to reconcile before they are merged.
+``link_product_keys`` groups the keys under which feeds carry one product.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import CSV_NULL_TOKENS, normalize_sku, py_strip
-from shelfwise.operators.links import cut_lineage
+from shelfwise.operators.links import cut_lineage, linked_groups
 from shelfwise.plans.feeds import keyed_rows
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import read_table
@@ -76,3 +77,24 @@ def find_duplicate_master_rows(spark: SparkSession, tables_dir: str) -> DataFram
     bake, ware = read_table(spark, tables_dir, "bake_master"), read_table(spark, tables_dir, "ware_master")
     return duplicate_rows(bake, "bakeware", normalize_sku(F.col("sku")), "sku").unionByName(
         duplicate_rows(ware, "tableware", F.upper(py_strip(F.col("mfr_catalog_no"))), "mfr_catalog_no"))
+
+
+def link_product_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every feed key with the main key of its product: keys whose rows share EANs stand for one product.
+
+    The main key is the one on most rows, so a misspelt key finds the right
+    master row through it. The mapping is written as a table.
+    """
+    keyed = keyed_rows(spark, tables_dir).filter("key IS NOT NULL")
+    carried = cut_lineage(keyed.groupBy("family", "key", "ean").agg(F.count("*").alias("rows")), "keys_by_ean")
+    node = F.struct("family", "key").alias("node")
+    # an EAN under a single key links nothing
+    shared = carried.filter("ean IS NOT NULL").groupBy("family", "ean").count().filter("count > 1")
+    groups = linked_groups(carried.join(shared, ["family", "ean"], "left_semi").select(node, F.struct("family", "ean").alias("tie")))
+    keys = carried.groupBy("family", "key").agg(F.sum("rows").alias("key_rows")).withColumn("node", node)
+    keys = keys.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = keys.groupBy("root").agg(
+        F.min_by("key", F.struct(-F.col("key_rows"), "key")).alias("main_key"), F.count("*").alias("group_keys"))
+    path = f"{out_dir or work_dir(spark, 'product_keys')}/keys"
+    keys.join(main, "root").select("family", "key", "main_key", "group_keys", "key_rows").write.parquet(path)
+    return spark.read.parquet(path)
