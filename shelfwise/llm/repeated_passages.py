@@ -211,7 +211,7 @@ def _dealt(pieces: DataFrame, frequent: DataFrame) -> DataFrame:
         "part.anchor", "doc_id", "version", "part.start", "part.piece")
 
 
-def _joined(spans: str) -> Column:
+def _joined(spans: Column) -> Column:
     """Spans sorted and joined where they touch."""
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
@@ -225,7 +225,7 @@ def _joined(spans: str) -> Column:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``of_id, version, spans``: the word positions of ``docs`` that repeat a passage of a document with a smaller id."""
+    """``of_id, found``: the words of ``docs`` that repeat a passage of a document with a smaller id, by version of the text."""
     python_ready(docs.sparkSession)
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     anchors = texts.mapInArrow(_anchors, _ANCHORS).repartition("anchor").sortWithinPartitions("anchor")
@@ -235,8 +235,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = texts.join(shared, F.col("doc_id") == F.col("in_id")).select("doc_id", "text", "shared").mapInArrow(_pieces, PIECES)
     pieces = _dealt(pieces, frequent)
     found = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_repeated, SPANS)
-    spans = found.groupBy(F.col("doc_id").alias("of_id"), "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return saved(spans.withColumn("spans", _joined("spans")), "repeated-spans")
+    return found.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("version", "start", "end")).alias("found"))
 
 
 @F.arrow_udf(_CUT)
@@ -255,10 +254,14 @@ def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def with_passages_cut(docs: DataFrame, *keep: str) -> DataFrame:
     """``row`` (the columns in ``keep``, else all) and ``cut``: number of words, of removed ones, and the text that stays."""
-    row = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns])
-    rows = docs.select(row.alias("row"), "doc_id", F.crc32(F.col("text").cast("binary")).alias("crc"), "text")
-    same = (F.col("doc_id") == F.col("of_id")) & (F.col("crc") == F.col("version"))
-    return rows.join(repeated_spans(docs), same, "left").select("row", cut("text", "spans").alias("cut"))
+    row = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row")
+    # texts meet their spans by id alone, as they met their anchors, so that Spark can use the same shuffled texts again
+    spans = repeated_spans(docs)
+    rows = docs.filter("doc_id IS NOT NULL").join(spans, F.col("doc_id") == F.col("of_id"), "left")
+    own = F.filter("found", lambda s: s["version"] == F.crc32(F.col("text").cast("binary")))
+    rows = rows.select(row, "text", _joined(F.transform(own, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))).alias("spans"))
+    whole = docs.filter("doc_id IS NULL").select(row, "text", F.lit(None).cast(rows.schema["spans"].dataType).alias("spans"))
+    return rows.unionByName(whole).select("row", cut("text", "spans").alias("cut"))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
