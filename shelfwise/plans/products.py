@@ -85,7 +85,8 @@ def link_product_keys(spark: SparkSession, tables_dir: str, out_dir: str | None
     The main key is the one on most rows, so a misspelt key finds the right
     master row through it. The mapping is written as a table.
     """
-    keyed = keyed_rows(spark, tables_dir).filter("key IS NOT NULL")
+    # a narrow copy: finding keys, filtering and counting at once is too much code for Spark to compile
+    keyed = cut_lineage(keyed_rows(spark, tables_dir).select("family", "key", "ean"), "feed_keys").filter("key IS NOT NULL")
     carried = cut_lineage(keyed.groupBy("family", "key", "ean").agg(F.count("*").alias("rows")), "keys_by_ean")
     node = F.struct("family", "key").alias("node")
     # an EAN under a single key links nothing
