@@ -148,11 +148,12 @@ def catalog_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discover each shop's product pages from its listings and extract one record per page.
 
     One row per extracted record: feed name, family, priority, record layout,
-    the page it came from and the union of the feed layouts' columns.
+    the page it came from and the union of the feed layouts' columns. ``pos``
+    is the record's place on its page, or the id of its snapshot row.
     """
     out = extracted_feeds(spark, tables_dir)
     return out.select("feed_name", "family", "source_rank", "record_schema",
-                      F.col("row_order.page_id").alias("page_id"), F.col("row_order.pos").cast("int").alias("pos"),
+                      F.col("row_order.page_id").alias("page_id"), F.col("row_order.pos").cast("bigint").alias("pos"),
                       *[c for c in out.columns if c not in ("feed_name", "family", "source_rank", "record_schema",
                                                             "row_order")])
 

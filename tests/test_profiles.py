@@ -162,6 +162,19 @@ def test_catalog_from_pages_extracts_each_discovered_page_once(spark, table_dir)
     assert got[2].material == "Iron"
 
 
+def test_catalog_from_pages_takes_snapshot_ids_beyond_32_bits(spark, sf0001, table_dir):
+    for name, site in (("web_pages", "site"), ("feed_sources", "feed_name"), ("snapshot_records", "feed_name")):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet").filter(f"{site} = 'bakemart'")
+        if name == "snapshot_records":
+            rows = rows.withColumn("snapshot_id", rows.snapshot_id + 5_000_000_000)
+            want = {r.snapshot_id for r in rows.collect()}
+        if name == "web_pages":  # every fetch failed, so the shop's snapshot takes their place
+            rows = rows.withColumn("status", F.lit(500))
+        rows.write.parquet(f"{table_dir}/{name}.parquet")
+    got = pipelines.catalog_from_pages(spark, table_dir).filter("page_id = -1").collect()
+    assert {r.pos for r in got} == want and len(got) == len(want) > 0
+
+
 # Made-up tableware shop pages for the multi-shop lookup: the main shop gives most columns,
 # a second shop volume and pattern, a third the barcode.
 DISH = ("<html><body><h1 class='product_title'>Plate 20 cm</h1><span class='sku'>AB-1</span>"
