@@ -20,7 +20,6 @@ Columns of the input may have any names.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -43,11 +42,14 @@ END = 2
 BLOCK, CHUNK = 65_536, 1_000_000
 #: Words whose ids a worker remembers, about 200 bytes each; as many older ones are kept beside them.
 REMEMBERED = 200_000
+#: Pieces after a word's first one, mostly punctuation, whose ids a worker remembers.
+MARKS = 20_000
 
 #: The published split pattern of byte-level BPE: no merge crosses these pieces.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Byte-level BPE writes a byte that has no visible character as the next free one from 256 on.
 HIDDEN = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+SHOWN = [chr(HIDDEN.get(b, b)) for b in range(256)]
 
 _CHUNK = StructType([
     StructField("part", IntegerType()), StructField("chunk", IntegerType()), StructField("n_ids", LongType()),
@@ -63,25 +65,30 @@ class Encoder:
 
     Words repeat, so most lookups replace an encoding. ``words`` is keyed by
     what follows a single space, which always begins a piece. When it is full,
-    the words used since the last time are kept.
+    the words used since the last time are kept. A new word with punctuation
+    takes the ids of its letters from the word without it.
     """
 
     class _Words(dict):
-        def __init__(self, model: models.Model):
+        def __init__(self, model: models.Model, size: int):
             self.model, self.older = model, {}
+            self.packed = [i.to_bytes(4, "little") for i in range(size)]
+            self.mark = lru_cache(maxsize=MARKS)(self.piece)
 
         def __missing__(self, word: str) -> bytes:
             ids = self.older.get(word)
             if ids is None:
                 # letters alone are one piece with the space before them
-                pieces = [" " + word] if word.isalpha() else PIECES.findall(" " + word)
-                ids = b"".join(map(self.piece, pieces))
+                first, *marks = [" " + word] if word.isalpha() else PIECES.findall(" " + word)
+                ids = self.get(first[1:]) or self.older.get(first[1:]) or self.piece(first)
+                if marks:
+                    ids += b"".join(map(self.mark, marks))
             self[word] = ids
             return ids
 
         def piece(self, piece: str) -> bytes:
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(HIDDEN))
-            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            packed = self.packed
+            return b"".join([packed[t.id] for t in self.model.tokenize("".join([SHOWN[b] for b in piece.encode()]))])
 
         def turn(self) -> None:
             if len(self) > REMEMBERED:
@@ -91,7 +98,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = self._Words(self.tokenizer.model)
+        self.words = self._Words(self.tokenizer.model, self.tokenizer.get_vocab_size())
 
     def __call__(self, text: str) -> bytes:
         self.words.turn()

@@ -128,6 +128,21 @@ def test_token_files_round_trip(docs, empty):
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_with_punctuation_takes_the_ids_of_its_letters():
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    asked, model = [], encode.words.model
+
+    class Recorded:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return model.tokenize(piece)
+
+    encode.words.model = Recorded()
+    for text in ("a häuslich", "a häuslich, häuslich. b", "a häuslich; häuslich\nhäuslich, b."):
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len([piece for piece in asked if piece.startswith("\u0120h")]) == 1
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     rng = np.random.default_rng(2)
     words = lambda: [f"t{k}" for k in rng.integers(0, 300, 40)]
