@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
@@ -40,13 +41,20 @@ from shelfwise.session import work_dir
 END = 2
 #: Ids to a block, and ids after which a chunk is closed at the next document's end.
 BLOCK, CHUNK = 65_536, 1_000_000
+#: Bytes of text encoded at once: the more, the more of its words repeat.
+GROUP = 4 << 20
 #: Words whose ids a worker remembers, about 200 bytes each; as many older ones are kept beside them.
 REMEMBERED = 200_000
-#: Pieces after a word's first one, mostly punctuation, whose ids a worker remembers.
-MARKS = 20_000
+#: Characters of the longest word that is remembered: text without spaces would fill the memory and never repeat.
+LONGEST = 50
 
 #: The published split pattern of byte-level BPE: no merge crosses these pieces.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: A text can be cut before the last white space in front of a word: no piece crosses that place.
+UNITS = regex.compile(r"\s?\S+|\s+(?!\S)")
+#: Texts that can't be cut before every space and line break: those with longer white space, or with the mark of a cut.
+CUT = "\0"
+UNEVEN = r"[\t-\r\x{85}\pZ]{3}|[\t-\r\x{85}\pZ]{2}$|\x00"
 #: Byte-level BPE writes a byte that has no visible character as the next free one from 256 on.
 HIDDEN = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 SHOWN = [chr(HIDDEN.get(b, b)) for b in range(256)]
@@ -63,32 +71,35 @@ _READ = StructType([
 class Encoder:
     """Ids of texts as little-endian 32-bit bytes, remembering the words it has seen.
 
-    Words repeat, so most lookups replace an encoding. ``words`` is keyed by
-    what follows a single space, which always begins a piece. When it is full,
-    the words used since the last time are kept. A new word with punctuation
-    takes the ids of its letters from the word without it.
+    Words repeat, so each is looked up once for all texts that are encoded
+    together, and few lookups need an encoding. A word's key in ``words`` has
+    the white space before it. When ``words`` is full, those used since the
+    last time are kept. A new word with punctuation takes the ids of its
+    letters from the word without it.
     """
 
     class _Words(dict):
         def __init__(self, model: models.Model, size: int):
             self.model, self.older = model, {}
             self.packed = [i.to_bytes(4, "little") for i in range(size)]
-            self.mark = lru_cache(maxsize=MARKS)(self.piece)
 
         def __missing__(self, word: str) -> bytes:
             ids = self.older.get(word)
             if ids is None:
                 # letters alone are one piece with the space before them
-                first, *marks = [" " + word] if word.isalpha() else PIECES.findall(" " + word)
-                ids = self.get(first[1:]) or self.older.get(first[1:]) or self.piece(first)
-                if marks:
-                    ids += b"".join(map(self.mark, marks))
-            self[word] = ids
+                pieces = [word] if word[0] == " " and word[1:].isalpha() else PIECES.findall(word)
+                ids = self.piece(word) if len(pieces) == 1 else b"".join([self[piece] for piece in pieces])
+            if len(word) <= LONGEST:
+                self[word] = ids
             return ids
 
         def piece(self, piece: str) -> bytes:
             packed = self.packed
-            return b"".join([packed[t.id] for t in self.model.tokenize("".join([SHOWN[b] for b in piece.encode()]))])
+            if piece.isascii() and piece.isprintable():
+                shown = piece.replace(" ", SHOWN[32])
+            else:
+                shown = "".join([SHOWN[b] for b in piece.encode()])
+            return b"".join([packed[t.id] for t in self.model.tokenize(shown)])
 
         def turn(self) -> None:
             if len(self) > REMEMBERED:
@@ -101,14 +112,30 @@ class Encoder:
         self.words = self._Words(self.tokenizer.model, self.tokenizer.get_vocab_size())
 
     def __call__(self, text: str) -> bytes:
+        return self.together([text])[0]
+
+    def together(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
         self.words.turn()
+        column = pa.array(texts, pa.large_string())
+        uneven = pc.match_substring_regex(column, UNEVEN)
+        for token in self.special:
+            uneven = pc.or_(uneven, pc.match_substring(column, token))
+        cut = pc.if_else(uneven, "", column)
+        for space in " \n":
+            cut = pc.replace_substring(cut, space, CUT + space)
+        cut = pc.split_pattern(cut, CUT)
+        words = cut.flatten().dictionary_encode()
+        known = [self.words[w] if w else b"" for w in words.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pa.ListArray.from_arrays(cut.offsets, pa.array(known, pa.large_binary()).take(words.indices))
+        even = pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return [self.alone(t) if odd else i for t, odd, i in zip(texts, uneven.to_pylist(), even, strict=True)]
+
+    def alone(self, text: str) -> bytes:
+        """The ids of a text that holds a special token or can't be cut before every space."""
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        # equal only if every white space stands alone between two words
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1:
-            first, *words = text.split(" ")
-            return b"".join(map(self.words.piece, PIECES.findall(first))) + b"".join(map(self.words.__getitem__, words))
-        return b"".join(map(self.words.piece, PIECES.findall(text)))
+        return b"".join(map(self.words.__getitem__, UNITS.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -132,6 +159,21 @@ def from_planes(planes: list[bytes]) -> bytes:
     return b"".join(blocks)
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
+    """Document ids and texts in order, about ``GROUP`` bytes of text at a time."""
+    doc_ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
+            doc_ids.append(doc_id)
+            texts.append(text.decode("utf-8", "replace"))
+            size += len(text)
+            if size >= GROUP:
+                yield doc_ids, texts
+                doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
 def _chunks(tokenizer_file: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_file), np.array([END], "<u4").tobytes()
@@ -145,14 +187,16 @@ def _chunks(tokenizer_file: str):
                     pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())), strict=True)],
                 names=_CHUNK.names)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
+        for group, texts in _groups(batches):
+            for doc_id, ids in zip(group, encode.together(texts), strict=True):
                 doc_ids.append(doc_id)
-                parts.append(encode(text.decode("utf-8", "replace")) + end)
+                parts.append(ids + end)
                 size += len(parts[-1])
                 if size >= 4 * CHUNK:
                     yield row()
                     chunk, doc_ids, parts, size = chunk + 1, [], [], 0
+            # workers outlive their tasks, and others need the room
+            pa.default_memory_pool().release_unused()
         if parts:
             yield row()
 

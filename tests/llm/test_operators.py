@@ -143,6 +143,30 @@ def test_a_word_with_punctuation_takes_the_ids_of_its_letters():
     assert len([piece for piece in asked if piece.startswith("\u0120h")]) == 1
 
 
+def test_words_between_long_white_space_are_encoded_once():
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    asked, model = [], encode.words.model
+
+    class Recorded:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return model.tokenize(piece)
+
+    encode.words.model = Recorded()
+    for text in ("a   häuslich\n\n\n b häuslich", "häuslich häuslich \t häuslich  ", "a\0 häuslich\u2003\u2003\u2003b", "a häuslich\nb"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len([piece for piece in asked if piece.startswith("\u0120h")]) == 1
+
+
+def test_texts_encoded_together_have_the_ids_of_each_alone():
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["", "中文" * 100, "one two,\ntwo", "two   two", " ", "<|endoftext|> two", "\ntwo two\n", "", "a\0b two"]
+    plain = encode.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode.together(texts)] == [t.ids for t in plain]
+    assert encode.together([]) == []
+    assert max(map(len, encode.words)) <= token_files.LONGEST
+
+
 def test_toxicity_tells_held_out_texts_apart(spark):
     rng = np.random.default_rng(2)
     words = lambda: [f"t{k}" for k in rng.integers(0, 300, 40)]
