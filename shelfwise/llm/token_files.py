@@ -42,9 +42,9 @@ END = 2
 #: Ids to a block, and ids after which a chunk is closed at the next document's end.
 BLOCK, CHUNK = 65_536, 1_000_000
 #: Bytes of text encoded at once: the more, the more of its words repeat.
-GROUP = 4 << 20
+GROUP = 2 << 20
 #: Words whose ids a worker remembers, about 200 bytes each; as many older ones are kept beside them.
-REMEMBERED = 200_000
+REMEMBERED = 130_000
 #: Characters of the longest word that is remembered: text without spaces would fill the memory and never repeat.
 LONGEST = 50
 
@@ -125,9 +125,10 @@ class Encoder:
         for space in " \n":
             cut = pc.replace_substring(cut, space, CUT + space)
         cut = pc.split_pattern(cut, CUT)
-        words = cut.flatten().dictionary_encode()
+        offsets, words = cut.offsets, cut.flatten().dictionary_encode()
+        del column, cut
         known = [self.words[w] if w else b"" for w in words.dictionary.to_numpy(zero_copy_only=False)]
-        ids = pa.ListArray.from_arrays(cut.offsets, pa.array(known, pa.large_binary()).take(words.indices))
+        ids = pa.ListArray.from_arrays(offsets, pa.array(known, pa.large_binary()).take(words.indices))
         even = pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
         return [self.alone(t) if odd else i for t, odd, i in zip(texts, uneven.to_pylist(), even, strict=True)]
 
